@@ -14,6 +14,8 @@ inspected with ``schema_of_variant``. Everything stays JVM-side.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,21 +39,10 @@ def as_text(value: str | Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of the JSON text, or null when it is not a JSON object."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
-
-
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def _kind(field: Column) -> Column:
-    """Type of a JSON field: null when absent, VOID for JSON null, else its SQL type."""
-    return F.schema_of_variant(field)
-
-
 def _int_or_null(field: Column, kind: Column) -> Column:
     return F.when(kind.isin(*INTEGER_KINDS), F.try_variant_get(field, "$", "bigint"))
 
@@ -64,30 +55,47 @@ def _epoch_seconds(seconds: Column) -> Column:
     return F.when(F.abs(seconds) <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
 
 
-def _event_time(field: Column, kind: Column) -> tuple[Column, Column]:
-    """(decoded time, whether the field has an acceptable type)."""
-    as_int = _int_or_null(field, kind)
-    as_str = _string_or_null(field, kind)
-    iso = as_str.rlike(ISO_WITH_ZONE)
-    decoded = F.when(as_int.isNotNull(), _epoch_seconds(as_int)) \
-        .when(iso, F.try_to_timestamp(as_str))
-    ok = kind.isNull() | (kind == "VOID") | kind.isin(*INTEGER_KINDS) | F.coalesce(iso, F.lit(False))
-    return decoded, ok
+def observed(df: DataFrame, label: str, *metrics: Column) -> DataFrame:
+    """Attach named row metrics (reported with each action or micro-batch).
+
+    The metrics node also stops the optimizer from pushing later filters into
+    the decoding projections below it, which would otherwise inline the JSON
+    parse into every filter predicate and evaluate it many times per row.
+    """
+    return df.observe(f"{label}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"), *metrics)
 
 
-def decode_traffic_value(value: str | Column = "value") -> Column:
-    """Struct of the five traffic fields plus validation flags, from a binary or text value.
+def _typed_fields(df: DataFrame, text: Column, names: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add the parsed object ``_v``, each field as a VARIANT and its JSON type ``_k_<name>``.
 
-    Fields: timestamp, id, antenna_id, bytes, app (decoded, null when absent or
-    ill-typed), ``is_object``, ``types_ok`` (every present non-null field has
-    an acceptable type) and ``has_timestamp`` / ``has_id`` (present, non-null).
+    Each step is its own projection over the previous one's columns, so the
+    JSON text is parsed once per row: the optimizer does not inline a costly
+    expression into several references when it collapses projections.
     """
-    c = F.col(value) if isinstance(value, str) else value
-    text = as_text(c)
-    v = parse_object(text)
-    f = {n: _field(v, n) for n in TRAFFIC_FIELDS}
-    k = {n: _kind(f[n]) for n in TRAFFIC_FIELDS}
-    ts, ts_ok = _event_time(f["timestamp"], k["timestamp"])
+    keep = df.columns
+    # Text that parses as JSON and opens with a brace is an object; this avoids
+    # describing the whole document's schema just to learn its top-level type.
+    parsed = F.try_parse_json(text)
+    df = df.select(*keep, F.when(F.ltrim(text).startswith("{"), parsed).alias("_v"))
+    df = df.select(*keep, "_v", *[_field(F.col("_v"), n).alias(f"_f_{n}") for n in names])
+    df = df.select(*keep, "_v", *[f"_f_{n}" for n in names],
+                   *[F.schema_of_variant(f"_f_{n}").alias(f"_k_{n}") for n in names])
+    return observed(df, "json", F.count("_v").alias("objects")), keep
+
+
+def _with_time_parts(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Add ``_ts_int`` / ``_ts_str``: the timestamp field read as integer or as string, by its type."""
+    f, k = F.col("_f_timestamp"), F.col("_k_timestamp")
+    cols = [c for c in df.columns if c not in keep]
+    return df.select(*keep, *cols, _int_or_null(f, k).alias("_ts_int"), _string_or_null(f, k).alias("_ts_str"))
+
+
+def _traffic_columns() -> list[Column]:
+    f = {n: F.col(f"_f_{n}") for n in TRAFFIC_FIELDS}
+    k = {n: F.col(f"_k_{n}") for n in TRAFFIC_FIELDS}
+    as_int, as_str = F.col("_ts_int"), F.col("_ts_str")
+    iso = F.coalesce(as_str.rlike(ISO_WITH_ZONE), F.lit(False))
+    ts = F.when(as_int.isNotNull(), _epoch_seconds(as_int)).when(iso, F.try_to_timestamp(as_str))
 
     def present(n):
         return k[n].isNotNull() & (k[n] != "VOID")
@@ -95,26 +103,47 @@ def decode_traffic_value(value: str | Column = "value") -> Column:
     def typed(n, kinds):
         return ~present(n) | k[n].isin(*kinds)
 
+    ts_ok = ~present("timestamp") | k["timestamp"].isin(*INTEGER_KINDS) | iso
     types_ok = ts_ok & typed("bytes", INTEGER_KINDS) & typed("id", ["STRING"]) \
         & typed("antenna_id", ["STRING"]) & typed("app", ["STRING"])
-    return F.struct(
+    return [
         ts.alias("timestamp"),
         _string_or_null(f["id"], k["id"]).alias("id"),
         _string_or_null(f["antenna_id"], k["antenna_id"]).alias("antenna_id"),
         _int_or_null(f["bytes"], k["bytes"]).alias("bytes"),
         _string_or_null(f["app"], k["app"]).alias("app"),
-        v.isNotNull().alias("is_object"),
+        F.col("_v").isNotNull().alias("is_object"),
         types_ok.alias("types_ok"),
         present("timestamp").alias("has_timestamp"),
         present("id").alias("has_id"),
-    )
+    ]
+
 
+DECODED_FIELDS = ["timestamp", "id", "antenna_id", "bytes", "app", "is_object", "types_ok", "has_timestamp", "has_id"]
 
-def parse_traffic(messages: DataFrame, value: str = "value") -> DataFrame:
-    """One traffic row (timestamp, id, antenna_id, bytes, app) per message, bad input as nulls."""
-    m = decode_traffic_value(value)
-    return messages.select(m.alias("m")).select(
-        "m.timestamp", "m.id", "m.antenna_id", "m.bytes", "m.app")
+
+def with_decoded(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Messages plus a ``decoded`` struct and the ``reason`` a message is rejected (null if accepted).
+
+    ``decoded`` holds timestamp, id, antenna_id, bytes, app (null when absent
+    or ill-typed), ``is_object``, ``types_ok`` (every present non-null field
+    has an acceptable type) and ``has_timestamp`` / ``has_id``.
+    """
+    df, keep = _typed_fields(messages, as_text(value), TRAFFIC_FIELDS)
+    df = _with_time_parts(df, keep).select(*keep, F.struct(*_traffic_columns()).alias("decoded"))
+    df = df.select(*keep, "decoded", reject_reason(F.col("decoded")).alias("reason"))
+    return observed(df, "validated", F.count("reason").alias("rejected"))
+
+
+def parse_traffic(messages: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """One traffic row (timestamp, id, antenna_id, bytes, app) per message, bad input as nulls.
+
+    ``keep`` names message columns to carry along in front of the traffic columns.
+    """
+    keep = keep or []
+    df, _ = _typed_fields(messages.select(*keep, value), as_text(value), TRAFFIC_FIELDS)
+    df = _with_time_parts(df, keep)
+    return observed(df.select(*keep, *_traffic_columns()[:5]), "decoded")
 
 
 def reject_reason(decoded: Column) -> Column:
@@ -130,12 +159,6 @@ def reject_reason(decoded: Column) -> Column:
             .when(ts.isNull() | ~in_range, F.lit("out_of_range")))
 
 
-def with_decoded(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Messages plus a ``decoded`` struct and the ``reason`` a message is rejected (null if accepted)."""
-    return (messages.withColumn("decoded", decode_traffic_value(value))
-            .withColumn("reason", reject_reason(F.col("decoded"))))
-
-
 def encode_traffic(traffic: DataFrame) -> DataFrame:
     """Compact JSON message per traffic row; null columns are left out, time is epoch seconds."""
     body = F.struct(
@@ -148,22 +171,22 @@ def encode_traffic(traffic: DataFrame) -> DataFrame:
     return traffic.select(F.to_json(body, {"ignoreNullFields": "true"}).alias("value"))
 
 
-def decode_telemetry_line(line: str | Column = "line") -> Column:
-    """Struct (timestamp, id, metric, value) of one telemetry JSON line.
+TELEMETRY_FIELDS = ["timestamp", "id", "metric", "value"]
+
+
+def decode_telemetry(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Lines plus decoded ``timestamp``, ``id``, ``metric``, ``value`` and ``is_object``.
 
     ``value`` and ``timestamp`` must be JSON integers (timestamp in epoch
     seconds), ``id`` and ``metric`` JSON strings; anything else is null. A line
     that is not a JSON object gives four nulls.
     """
-    c = F.col(line) if isinstance(line, str) else line
-    v = parse_object(c)
-    f = {n: _field(v, n) for n in ["timestamp", "id", "metric", "value"]}
-    k = {n: _kind(x) for n, x in f.items()}
-    ts = _int_or_null(f["timestamp"], k["timestamp"])
-    return F.struct(
-        _epoch_seconds(ts).alias("timestamp"),
-        _string_or_null(f["id"], k["id"]).alias("id"),
-        _string_or_null(f["metric"], k["metric"]).alias("metric"),
-        _int_or_null(f["value"], k["value"]).alias("value"),
-        v.isNotNull().alias("is_object"),
-    )
+    df, keep = _typed_fields(lines, F.col(line), TELEMETRY_FIELDS)
+    f = {n: F.col(f"_f_{n}") for n in TELEMETRY_FIELDS}
+    k = {n: F.col(f"_k_{n}") for n in TELEMETRY_FIELDS}
+    return observed(df.select(*keep,
+                     _epoch_seconds(_int_or_null(f["timestamp"], k["timestamp"])).alias("timestamp"),
+                     _string_or_null(f["id"], k["id"]).alias("id"),
+                     _string_or_null(f["metric"], k["metric"]).alias("metric"),
+                     _int_or_null(f["value"], k["value"]).alias("value"),
+                     F.col("_v").isNotNull().alias("is_object")), "telemetry")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.messages import decode_telemetry_line
+from ..functions.messages import decode_telemetry
 from ..functions.timecols import day_of, hour_start
 
 SEPARATOR = "---"
@@ -20,10 +20,8 @@ ERROR_STATUS = -1
 
 def parse_telemetry(lines: DataFrame) -> DataFrame:
     """(source_file, line_no, timestamp, id, metric, value) per line, separators and empty lines skipped."""
-    d = decode_telemetry_line("line")
-    return (lines.where((F.col("line") != SEPARATOR) & (F.col("line") != ""))
-            .select("source_file", "line_no", d["timestamp"].alias("timestamp"), d["id"].alias("id"),
-                    d["metric"].alias("metric"), d["value"].alias("value")))
+    kept = lines.where((F.col("line") != SEPARATOR) & (F.col("line") != "")).select("source_file", "line_no", "line")
+    return decode_telemetry(kept).select("source_file", "line_no", "timestamp", "id", "metric", "value")
 
 
 def complete_readings(parsed: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ def error_report(parsed: DataFrame) -> DataFrame:
 
 def quality_report(lines: DataFrame) -> DataFrame:
     """Per feed file: line counts by kind (separators, blank, invalid, untimed, unknown metric, bad value)."""
-    d = decode_telemetry_line("line")
+    d = decode_telemetry(lines.select("source_file", "line"))
     line = F.col("line")
     sep = line == SEPARATOR
     blank = line == ""
@@ -82,7 +80,7 @@ def quality_report(lines: DataFrame) -> DataFrame:
     def n(cond):
         return F.count(F.when(cond, 1))
 
-    return (lines.groupBy("source_file")
+    return (d.groupBy("source_file")
             .agg(F.count(F.lit(1)).alias("lines"), n(sep).alias("separators"), n(blank).alias("blank"),
                  n(invalid).alias("invalid"), n(valid & d["timestamp"].isNull()).alias("untimed"),
                  n(valid & unknown).alias("unknown_metric"), n(valid & F.coalesce(bad, F.lit(False))).alias("bad_value")))
