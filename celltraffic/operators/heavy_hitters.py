@@ -3,8 +3,8 @@
 Finds, per hour, the devices that carry at least a given share of the hour's
 bytes without computing exact per-device totals (no shuffle of one row per
 device-hour). Each task folds its rows into a summary of at most ``k``
-counters per hour; summaries are merged in two rounds (by hour and a salt,
-then by hour). Misra-Gries counters underestimate a device's bytes by at most
+counters per hour; summaries are merged in two rounds (per hour in salted
+slices, then per hour). Misra-Gries counters underestimate a device's bytes by at most
 W / (k + 1), W being the hour's total, and merging keeps that bound.
 
 With ``share`` = 1 % and ``slack`` = 0.1 %: k = ceil(2 / slack) - 1 makes the
@@ -28,7 +28,7 @@ SUMMARY_SCHEMA = "hour timestamp, id string, weight double"
 
 
 def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest counter, keep positive ones."""
+    """Misra-Gries reduction of one hour: subtract the (k+1)-th largest counter, keep positive ones."""
     if len(counts) <= k:
         return counts
     cut = np.partition(counts.to_numpy(), len(counts) - k - 1)[len(counts) - k - 1]
@@ -36,28 +36,45 @@ def _prune(counts: pd.Series, k: int) -> pd.Series:
     return kept[kept > 0]
 
 
+def _reduce(weights: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction of every hour in a (hour, id)-indexed series that has more than k ids."""
+    sizes = weights.groupby(level=0, sort=False).size()
+    big = sizes.index[sizes > k]
+    if len(big) == 0:
+        return weights
+    parts = [weights[~weights.index.get_level_values(0).isin(big)]]
+    for hour in big:
+        part = weights.xs(hour, level=0, drop_level=False)
+        parts.append(_prune(part, k))
+    return pd.concat(parts)
+
+
+def _frame(weights: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame({"hour": weights.index.get_level_values(0), "id": weights.index.get_level_values(1).astype(str),
+                         "weight": weights.to_numpy()})
+
+
 def _summaries(k: int):
+    """Per task: fold record batches into at most k counters per hour."""
     def fold(batches):
-        state: dict = {}
+        state = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            for hour, part in pdf.groupby("hour", sort=False):
-                local = part.groupby("id", sort=False)["weight"].sum()
-                prev = state.get(hour)
-                merged = local if prev is None else prev.add(local, fill_value=0.0)
-                state[hour] = _prune(merged, k) if len(merged) > 2 * k else merged
-        for hour, counts in state.items():
-            counts = _prune(counts, k)
-            yield pd.DataFrame({"hour": hour, "id": counts.index.astype(str), "weight": counts.to_numpy()})
+            local = pdf.groupby(["hour", "id"], sort=False)["weight"].sum()
+            state = local if state is None else state.add(local, fill_value=0.0)
+            state = _reduce(state, 2 * k)
+        if state is not None:
+            yield _frame(_reduce(state, k))
     return fold
 
 
 def _merger(k: int):
+    """Merge the summaries of one group of tasks (or hours), hour by hour."""
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        counts = _prune(pdf.groupby("id", sort=False)["weight"].sum(), k)
-        return pd.DataFrame({"hour": pdf["hour"].iloc[0], "id": counts.index.astype(str),
-                             "weight": counts.to_numpy()})
+        if pdf.empty:
+            return pdf
+        return _frame(_reduce(pdf.groupby(["hour", "id"], sort=False)["weight"].sum(), k))
     return merge
 
 
@@ -70,9 +87,15 @@ def heavy_hitters(traffic: DataFrame, share: float = 0.01, slack: float = 0.001,
             .select(hour_start("timestamp").alias("hour"), "id", F.col("bytes").cast("double").alias("weight")))
     totals = rows.groupBy("hour").agg(F.sum("weight").alias("total"))
     local = rows.mapInPandas(_summaries(k), SUMMARY_SCHEMA)
-    salted = local.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
-    first = salted.groupBy("hour", "_salt").applyInPandas(_merger(k), SUMMARY_SCHEMA)
-    merged = first.groupBy("hour").applyInPandas(_merger(k), SUMMARY_SCHEMA)
+    # Two merge rounds. Round one merges each hour's task summaries in ``salts``
+    # slices, round two merges an hour's slices. Groups are hashed into at most
+    # ``groups`` Python calls; inside a call every hour is merged on its own.
+    groups = int(traffic.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_key = F.pmod(F.spark_partition_id(), F.lit(salts))
+    first = (local.withColumn("_g", F.pmod(F.xxhash64("hour", slice_key), F.lit(groups)))
+             .groupBy("_g").applyInPandas(_merger(k), SUMMARY_SCHEMA))
+    merged = (first.withColumn("_g", F.pmod(F.xxhash64("hour"), F.lit(groups)))
+              .groupBy("_g").applyInPandas(_merger(k), SUMMARY_SCHEMA))
     half_error = F.col("total") / F.lit(2.0 * (k + 1))
     return (merged.join(totals, "hour")
             .where(F.col("weight") >= F.col("total") * F.lit(share) - half_error)

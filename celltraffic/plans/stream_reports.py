@@ -15,7 +15,7 @@ from ..functions.messages import parse_traffic, with_decoded
 from ..operators.totals import TIME_COLUMN
 from ..schemas import ARCHIVE, METRIC, TELEMETRY_LINE
 from ..session import new_work_dir, use_utc
-from ..sinks.lake import archive_rows
+from ..sinks.lake import archive_rows, clustered_by_hour
 from ..sinks.tables import ParquetTableStore
 from ..sources.tables import DEVICE_MESSAGES, TELEMETRY_LINES, TableFolder
 from ..sources.topic import read_topic_files
@@ -27,7 +27,9 @@ from .speed_layer import METRICS_TABLE, PER_METRIC_TABLES, start_speed_layer
 
 
 def topic_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    return read_topic_files(spark, root, f"{DEVICE_MESSAGES}.parquet", stream=True, files_per_batch=files_per_batch)
+    """The topic table as a stream, spread over the session's default parallelism."""
+    return read_topic_files(spark, root, f"{DEVICE_MESSAGES}.parquet", stream=True, files_per_batch=files_per_batch,
+                            min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def run_to_files(spark: SparkSession, df: DataFrame, name: str, output_mode: str = "append",
@@ -97,7 +99,7 @@ def stream_archive_sink(spark: SparkSession, root: str) -> DataFrame:
     """Every decoded record appended to the hour-partitioned archive, read back."""
     traffic, _ = _decoded_and_users(spark, root)
     work = new_work_dir(spark, "stream_archive_sink")
-    q = start_to_files(archive_rows(traffic), f"{work}/archive", f"{work}/checkpoint",
+    q = start_to_files(clustered_by_hour(archive_rows(traffic)), f"{work}/archive", f"{work}/checkpoint",
                        partition_by=["year", "month", "day", "hour"])
     await_all([q])
     return spark.read.schema(ARCHIVE).parquet(f"{work}/archive")

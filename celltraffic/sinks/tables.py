@@ -58,7 +58,10 @@ class ParquetTableStore:
         return self.spark.read.parquet(self.path(name)).drop(SLICE)
 
     def _write(self, df: DataFrame, name: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Result slices are aggregates: one file per slice, slices spread over all tasks
+        # (an explicit count keeps AQE from coalescing them into a few tasks).
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        (df.repartition(tasks, SLICE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(SLICE).parquet(self.path(name)))
 
     def append(self, df: DataFrame, name: str) -> None:

@@ -19,6 +19,20 @@ USER_UPDATES = "user_updates"
 TELEMETRY_LINES = "telemetry_lines"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table held in fewer input splits than the session has cores.
+
+    JSON decoding is CPU-bound; a table stored as a few unsplittable files would
+    otherwise be decoded by a few tasks. Inputs already split wider than the
+    cluster's parallelism are left as they are, so large inputs are never shuffled
+    by this.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -43,7 +57,8 @@ class TableFolder:
         return read_table(self.spark, self.root, name)
 
     def device_messages(self) -> DataFrame:
-        return self.read(DEVICE_MESSAGES)
+        """Topic records, spread over all cores for decoding (see :func:`spread`)."""
+        return spread(self.read(DEVICE_MESSAGES))
 
     def usage_archive(self) -> DataFrame:
         return self.read(USAGE_ARCHIVE)

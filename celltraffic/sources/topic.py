@@ -16,7 +16,7 @@ from ..session import use_utc
 
 
 def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "latest",
-                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+                  max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> dict[str, str]:
     """Options of the Kafka source for one topic."""
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -26,6 +26,9 @@ def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "l
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        # Splits large offset ranges over more tasks without a shuffle.
+        opts["minPartitions"] = str(min_partitions)
     return opts
 
 
@@ -42,17 +45,23 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, stream:
 
 
 def read_topic_files(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                     stream: bool = False, files_per_batch: int | None = None) -> DataFrame:
+                     stream: bool = False, files_per_batch: int | None = None,
+                     min_partitions: int | None = None) -> DataFrame:
     """Topic records stored as Parquet files, with the declared record schema.
 
     As a stream, files are taken oldest first; ``files_per_batch`` bounds a
-    micro-batch. Records are returned unchanged.
+    micro-batch. Records are returned unchanged. A replay from a few large
+    files can be spread over ``min_partitions`` tasks (a round-robin shuffle)
+    so that decoding uses every core.
     """
     use_utc(spark)
     if stream:
         reader = spark.readStream.schema(TOPIC_RECORD).option("pathGlobFilter", file_glob)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(folder).select(*TOPIC_COLUMNS)
-    return (spark.read.schema(TOPIC_RECORD).option("pathGlobFilter", file_glob)
-            .parquet(folder).select(*TOPIC_COLUMNS))
+        df = reader.parquet(folder)
+    else:
+        df = spark.read.schema(TOPIC_RECORD).option("pathGlobFilter", file_glob).parquet(folder)
+    if min_partitions:
+        df = df.repartition(min_partitions)
+    return df.select(*TOPIC_COLUMNS)
