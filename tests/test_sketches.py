@@ -75,3 +75,22 @@ def test_heavy_hitters_with_small_summaries_and_a_hot_device(spark):
     traffic = spark.createDataFrame(rows, "timestamp timestamp, id string, antenna_id string, bytes long, app string") \
         .repartition(16)
     _check_heavy_hitters(heavy_hitters.heavy_hitters(traffic, share=0.05, slack=0.02), traffic, 0.05, 0.02)
+
+
+def test_streamed_distinct_devices_within_five_percent(spark, data_dir):
+    from celltraffic.functions.messages import parse_traffic
+    from celltraffic.plans.stream_reports import stream_active_devices_approx
+
+    root = f"{data_dir}/sf0.01"
+    est = stream_active_devices_approx(spark, root)
+    decoded = parse_traffic(spark.read.parquet(f"{root}/device_messages.parquet")).where(F.col("timestamp").isNotNull())
+    horizon = decoded.agg(F.max(F.unix_micros("timestamp")).alias("t")).first()["t"] - 60_000_000
+    from celltraffic.functions.timecols import bucket_start
+    exact = (decoded.groupBy("antenna_id", bucket_start("timestamp", 300).alias("window_start"))
+             .agg(F.count_distinct("id").alias("exact"))
+             .where(F.unix_micros("window_start") + 300_000_000 <= F.lit(horizon)))
+    joined = est.join(exact, [est.antenna_id.eqNullSafe(exact.antenna_id), est.window_start == exact.window_start],
+                      "full").collect()
+    assert len(joined) == exact.count() == est.count()
+    for r in joined:
+        assert abs(r.devices_estimate - r.exact) <= 0.05 * r.exact
