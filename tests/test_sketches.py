@@ -90,7 +90,7 @@ def test_streamed_distinct_devices_within_five_percent(spark, data_dir):
              .agg(F.count_distinct("id").alias("exact"))
              .where(F.unix_micros("window_start") + 300_000_000 <= F.lit(horizon)))
     joined = est.join(exact, [est.antenna_id.eqNullSafe(exact.antenna_id), est.window_start == exact.window_start],
-                      "full").collect()
-    assert len(joined) == exact.count() == est.count()
-    for r in joined:
+                      "full").select("devices_estimate", "exact")
+    assert joined.count() == exact.count() == est.count()
+    for r in joined.collect():
         assert abs(r.devices_estimate - r.exact) <= 0.05 * r.exact
