@@ -68,8 +68,11 @@ def split_user_load(existing: DataFrame, incoming: DataFrame) -> tuple[DataFrame
     """
     rows = incoming.select(*USER_COLUMNS)
     missing = rows.where(F.col("id").isNull()).withColumn("reason", F.lit("missing_id"))
-    versions = (rows.where(F.col("id").isNotNull()).distinct()
-                .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("id"))))
+    versions = rows.where(F.col("id").isNotNull()).distinct()
+    # Versions per id as a (map-side combined) count joined back, not a window:
+    # an id with very many rows is then never gathered into one task.
+    counts = versions.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+    versions = versions.join(counts, "id")
     conflicting = versions.where(F.col("_n") >= 2).drop("_n").withColumn("reason", F.lit("conflicting_id"))
     single = versions.where(F.col("_n") == 1).drop("_n")
     known = existing.where(F.col("id").isNotNull()).select("id").distinct()
@@ -95,9 +98,10 @@ def split_user_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
                .withColumn("reason", F.when(F.col("id").isNull(), "missing_id")
                            .otherwise("missing_changed_at")))
     valid = c.where(F.col("id").isNotNull() & F.col("changed_at").isNotNull()).distinct()
-    latest = (valid.withColumn("_last", F.max("changed_at").over(Window.partitionBy("id")))
-              .where(F.col("changed_at") == F.col("_last")).drop("_last")
-              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("id"))))
+    last = valid.groupBy("id").agg(F.max("changed_at").alias("_last"))
+    latest = valid.join(last, "id").where(F.col("changed_at") == F.col("_last")).drop("_last")
+    at_last = latest.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+    latest = latest.join(at_last, "id")
     winners = latest.where(F.col("_n") == 1).drop("_n")
     conflicting = latest.where(F.col("_n") >= 2).drop("_n").withColumn("reason", F.lit("conflicting_latest"))
     return winners, missing.unionByName(conflicting)
@@ -119,10 +123,11 @@ def user_history(base: DataFrame, changes: DataFrame) -> DataFrame:
     next version's valid_from; the last version is current.
     """
     base_versions = usable_users(base).withColumn("valid_from", F.lit(None).cast("timestamp"))
-    ch = (changes.where(F.col("id").isNotNull() & F.col("changed_at").isNotNull())
-          .select(*USER_COLUMNS, F.col("changed_at").alias("valid_from")).distinct()
-          .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("id", "valid_from")))
-          .where(F.col("_n") == 1).drop("_n"))
+    distinct_changes = (changes.where(F.col("id").isNotNull() & F.col("changed_at").isNotNull())
+                        .select(*USER_COLUMNS, F.col("changed_at").alias("valid_from")).distinct())
+    single = (distinct_changes.groupBy("id", "valid_from").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") == 1).drop("_n"))
+    ch = distinct_changes.join(single, ["id", "valid_from"])
     versions = base_versions.unionByName(ch)
     w = Window.partitionBy("id").orderBy(F.col("valid_from").asc_nulls_first())
     return (versions.withColumn("valid_to", F.lead("valid_from").over(w))
