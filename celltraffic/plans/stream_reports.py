@@ -9,9 +9,8 @@ checkpoints go to a fresh folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..functions.messages import parse_traffic, with_decoded
+from ..functions.messages import parse_traffic
 from ..operators.totals import TIME_COLUMN
 from ..schemas import ARCHIVE, METRIC, TELEMETRY_LINE
 from ..session import new_work_dir, use_utc
@@ -21,6 +20,7 @@ from ..sources.tables import DEVICE_MESSAGES, TELEMETRY_LINES, TableFolder
 from ..sources.topic import read_topic_files
 from ..streaming import telemetry as telemetry_stream
 from ..streaming import windows
+from ..streaming.quarantine import split_stream, start_quarantine
 from ..streaming.runner import await_all, read_sink, start_foreach_batch, start_to_files
 from . import serving
 from .speed_layer import METRICS_TABLE, PER_METRIC_TABLES, start_speed_layer
@@ -106,31 +106,16 @@ def stream_archive_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_reject_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine (raw, reason) of rejected records; accepted rows go on to the archive.
+    """The quarantine (raw, reason) after the whole topic has been processed.
 
-    Both sides come from one query: each micro-batch writes its rejects and
-    its accepted rows, replacing that batch's slice on a replay, so every
-    record lands on exactly one side once.
+    Accepted records go on to the archive in the same run (see ``streaming.quarantine``).
     """
     use_utc(spark)
-    checked = with_decoded(topic_stream(spark, root))
     work = new_work_dir(spark, "stream_reject_messages")
-    store = ParquetTableStore(spark, f"{work}/tables")
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            rejects = batch.where(F.col("reason").isNotNull()).select(
-                F.col("value").cast("string").alias("raw"), "reason")
-            accepted = archive_rows(batch.where(F.col("reason").isNull()).select("decoded.*"))
-            store.replace_batch(rejects, "quarantine", batch_id)
-            store.replace_batch(accepted, "accepted", batch_id)
-        finally:
-            batch.unpersist()
-
-    await_all([start_foreach_batch(checked, split, f"{work}/checkpoint")])
-    store.create("quarantine", checked.select(F.lit("").alias("raw"), F.lit("").alias("reason")).schema)
-    return store.read("quarantine")
+    records = topic_stream(spark, root)
+    queries = start_quarantine(records, f"{work}/archive", f"{work}/quarantine", f"{work}/checkpoints")
+    await_all(queries)
+    return read_sink(spark, f"{work}/quarantine", split_stream(records)[1].schema)
 
 
 def stream_antenna_status(spark: SparkSession, root: str) -> DataFrame:
