@@ -88,7 +88,7 @@ def run_batch_layer(spark: SparkSession, archive_root: str, users: DataFrame, st
     outputs, cells = batch_outputs(rows, users)
     try:
         for table, df in outputs.items():
-            store.replace_hours(df, table, TIME_OF[table])
+            store.replace_hours(df, table, TIME_OF[table], len(hours) if hours else None)
     finally:
         cells.unpersist()
     write_history(rows, history_root)

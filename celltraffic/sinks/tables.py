@@ -51,16 +51,19 @@ class ParquetTableStore:
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table if absent; existing rows are left alone."""
         if not self.exists(name):
-            empty = self.spark.createDataFrame([], schema).withColumn(SLICE, F.lit(None).cast("string"))
-            empty.write.mode("ignore").partitionBy(SLICE).parquet(self.path(name))
+            # An empty slice holding one schema-only file makes the empty table readable.
+            self.spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(
+                f"{self.path(name)}/{SLICE}=empty")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name)).drop(SLICE)
 
-    def _write(self, df: DataFrame, name: str) -> None:
+    def _write(self, df: DataFrame, name: str, slices: int | None = None) -> None:
         # Result slices are aggregates: one file per slice, slices spread over all tasks
         # (an explicit count keeps AQE from coalescing them into a few tasks).
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if slices:
+            tasks = max(1, min(tasks, slices))
         (df.repartition(tasks, SLICE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(SLICE).parquet(self.path(name)))
 
@@ -69,13 +72,16 @@ class ParquetTableStore:
         tag = uuid.uuid4().hex
         df.withColumn(SLICE, F.lit(f"a{tag}")).write.mode("append").partitionBy(SLICE).parquet(self.path(name))
 
-    def replace_hours(self, df: DataFrame, name: str, time_col: str) -> None:
-        """Replace the hours present in ``df`` (by ``time_col``) with its rows."""
-        self._write(df.withColumn(SLICE, F.concat(F.lit("h"), _hour_slice(time_col))), name)
+    def replace_hours(self, df: DataFrame, name: str, time_col: str, hours: int | None = None) -> None:
+        """Replace the hours present in ``df`` (by ``time_col``) with its rows.
+
+        ``hours``, when known, is how many hours ``df`` covers; it sizes the write.
+        """
+        self._write(df.withColumn(SLICE, F.concat(F.lit("h"), _hour_slice(time_col))), name, hours)
 
     def replace_batch(self, df: DataFrame, name: str, batch_id: int, time_col: str | None = None) -> None:
         """Write one micro-batch's rows; a replay of the same batch id replaces them."""
-        self._write(df.withColumn(SLICE, F.lit(f"b{batch_id:012d}")), name)
+        self._write(df.withColumn(SLICE, F.lit(f"b{batch_id:012d}")), name, 1)
 
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replace the whole table."""
@@ -109,7 +115,7 @@ class JdbcTableStore:
                       f"INSERT INTO {name} ({cols}) SELECT {cols} FROM {stage}"]
         self._transaction(statements, cleanup=[f"DROP TABLE {stage}"])
 
-    def replace_hours(self, df: DataFrame, name: str, time_col: str) -> None:
+    def replace_hours(self, df: DataFrame, name: str, time_col: str, hours: int | None = None) -> None:
         self._swap_in(df, name, time_col)
 
     def replace_batch(self, df: DataFrame, name: str, batch_id: int, time_col: str | None = None) -> None:
