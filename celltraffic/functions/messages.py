@@ -43,8 +43,14 @@ def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
+def _is_integer(kind: Column) -> Column:
+    """A JSON integer: stored as an integer type, or as a scale-0 decimal when beyond 64 bits."""
+    return kind.isin(*INTEGER_KINDS) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+
+
 def _int_or_null(field: Column, kind: Column) -> Column:
-    return F.when(kind.isin(*INTEGER_KINDS), F.try_variant_get(field, "$", "bigint"))
+    """The integer as BIGINT; null for other types and for integers beyond 64 bits."""
+    return F.when(_is_integer(kind), F.try_variant_get(field, "$", "bigint"))
 
 
 def _string_or_null(field: Column, kind: Column) -> Column:
@@ -100,12 +106,12 @@ def _traffic_columns() -> list[Column]:
     def present(n):
         return k[n].isNotNull() & (k[n] != "VOID")
 
-    def typed(n, kinds):
-        return ~present(n) | k[n].isin(*kinds)
+    def is_string(n):
+        return ~present(n) | (k[n] == "STRING")
 
-    ts_ok = ~present("timestamp") | k["timestamp"].isin(*INTEGER_KINDS) | iso
-    types_ok = ts_ok & typed("bytes", INTEGER_KINDS) & typed("id", ["STRING"]) \
-        & typed("antenna_id", ["STRING"]) & typed("app", ["STRING"])
+    ts_ok = ~present("timestamp") | _is_integer(k["timestamp"]) | iso
+    types_ok = ts_ok & (~present("bytes") | _is_integer(k["bytes"])) & is_string("id") \
+        & is_string("antenna_id") & is_string("app")
     return [
         ts.alias("timestamp"),
         _string_or_null(f["id"], k["id"]).alias("id"),

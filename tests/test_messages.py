@@ -24,6 +24,9 @@ CASES = [
     ('{"timestamp": 1600545287, "id": 7}', (dt.datetime(2020, 9, 19, 19, 54, 47), None, None, None, None), "malformed"),
     ('{"timestamp": 1600545287, "id": null, "app": " Skype "}', (dt.datetime(2020, 9, 19, 19, 54, 47), None, None, None, " Skype "), "missing_id"),
     ('{"timestamp": 1600545287}', (dt.datetime(2020, 9, 19, 19, 54, 47), None, None, None, None), "missing_id"),
+    ('{"timestamp": 99999999999999999999, "id": "u1"}', (None, "u1", None, None, None), "out_of_range"),
+    ('{"timestamp": 1600545287, "id": "u1", "bytes": 99999999999999999999}',
+     (dt.datetime(2020, 9, 19, 19, 54, 47), "u1", None, None, None), None),
     ('{"timestamp": 946684799, "id": "u1"}', (dt.datetime(1999, 12, 31, 23, 59, 59), "u1", None, None, None), "out_of_range"),
     ('{"timestamp": 946684800, "id": "u1", "extra": {"diag": "x"}}', (dt.datetime(2000, 1, 1), "u1", None, None, None), None),
     ('{"bytes": 12, "timest', (None, None, None, None, None), "malformed"),
