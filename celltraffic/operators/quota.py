@@ -80,18 +80,22 @@ def daily_breach_summary(traffic: DataFrame, users: DataFrame) -> DataFrame:
 def point_in_time_breaches(traffic: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
     """Breaches judged against the quota version in force at the start of each hour.
 
-    Equi-join on id with the validity interval as a residual condition; each id
-    has only a handful of versions.
+    An as-of join without pairing every hour with every version: device-hours
+    and versions are put in one time line per device (versions first at equal
+    times), and each hour carries forward the latest version before it. A
+    version with a null quota is carried too, and never breaches.
     """
-    usage = hourly_usage(traffic, users).select("id", "date", "sum_bytes")
+    usage = hourly_usage(traffic, users).select(
+        "id", F.col("date").alias("t"), F.lit(1).alias("kind"), "sum_bytes", F.lit(None).cast("struct<quota:bigint>").alias("version"))
+    since_always = F.lit("0001-01-01 00:00:00").cast("timestamp")
     versions = user_history(users, changes).select(
-        F.col("id").alias("v_id"), F.col("quota").alias("v_quota"), "valid_from", "valid_to")
-    cond = ((usage.id == versions.v_id)
-            & (versions.valid_from.isNull() | (versions.valid_from <= usage.date))
-            & (versions.valid_to.isNull() | (versions.valid_to > usage.date)))
-    return (usage.join(versions, cond, "inner")
-            .where(F.col("sum_bytes") > F.col("v_quota"))
-            .select("id", "date", "sum_bytes", F.col("v_quota").alias("quota")))
+        "id", F.coalesce("valid_from", since_always).alias("t"), F.lit(0).alias("kind"),
+        F.lit(None).cast("bigint").alias("sum_bytes"), F.struct("quota").alias("version"))
+    w = (Window.partitionBy("id").orderBy("t", "kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    timeline = usage.unionByName(versions).withColumn("in_force", F.last("version", ignorenulls=True).over(w))
+    return (timeline.where((F.col("kind") == 1) & (F.col("sum_bytes") > F.col("in_force.quota")))
+            .select("id", F.col("t").alias("date"), "sum_bytes", F.col("in_force.quota").alias("quota")))
 
 
 def usage_anomalies(traffic: DataFrame, users: DataFrame, min_hours: int = 24, sigmas: float = 3.0) -> DataFrame:
