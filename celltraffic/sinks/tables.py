@@ -58,13 +58,23 @@ class ParquetTableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name)).drop(SLICE)
 
-    def _write(self, df: DataFrame, name: str, slices: int | None = None) -> None:
-        # Result slices are aggregates: one file per slice, slices spread over all tasks
-        # (an explicit count keeps AQE from coalescing them into a few tasks).
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if slices:
-            tasks = max(1, min(tasks, slices))
-        (df.repartition(tasks, SLICE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _write(self, df: DataFrame, name: str, slices: int | None = None, cluster: bool = True) -> None:
+        """Dynamic-overwrite the slices present in ``df``.
+
+        Slices are spread over the shuffle partitions: with many slices each lands
+        whole in one task (one file per slice); with ``slices`` known to be few,
+        each slice is split by a row hash over its share of the tasks, so a large
+        slice is still written in parallel. A retried task rewrites the same rows.
+        """
+        out = df
+        if cluster:
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            spread = max(1, tasks // slices) if slices else 1
+            keys = [F.col(SLICE)]
+            if spread > 1:
+                keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
+            out = df.repartition(tasks, *keys)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(SLICE).parquet(self.path(name)))
 
     def append(self, df: DataFrame, name: str) -> None:
@@ -80,8 +90,11 @@ class ParquetTableStore:
         self._write(df.withColumn(SLICE, F.concat(F.lit("h"), _hour_slice(time_col))), name, hours)
 
     def replace_batch(self, df: DataFrame, name: str, batch_id: int, time_col: str | None = None) -> None:
-        """Write one micro-batch's rows; a replay of the same batch id replaces them."""
-        self._write(df.withColumn(SLICE, F.lit(f"b{batch_id:012d}")), name, 1)
+        """Write one micro-batch's rows; a replay of the same batch id replaces them.
+
+        Each task writes its share of the batch directly (one slice, no shuffle).
+        """
+        self._write(df.withColumn(SLICE, F.lit(f"b{batch_id:012d}")), name, cluster=False)
 
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replace the whole table."""
