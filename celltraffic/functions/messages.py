@@ -125,9 +125,6 @@ def _traffic_columns() -> list[Column]:
     ]
 
 
-DECODED_FIELDS = ["timestamp", "id", "antenna_id", "bytes", "app", "is_object", "types_ok", "has_timestamp", "has_id"]
-
-
 def with_decoded(messages: DataFrame, value: str = "value") -> DataFrame:
     """Messages plus a ``decoded`` struct and the ``reason`` a message is rejected (null if accepted).
 

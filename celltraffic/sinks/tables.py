@@ -123,7 +123,7 @@ class JdbcTableStore:
     def _swap_in(self, df: DataFrame, name: str, time_col: str) -> None:
         stage = f"{name}_stage_{uuid.uuid4().hex[:10]}"
         df.write.jdbc(self.target.url, stage, mode="overwrite", properties=self.target.properties())
-        cols = ", ".join(df.columns)
+        cols = ", ".join(quote(c) for c in df.columns)
         statements = [replace_statement(name, stage, time_col),
                       f"INSERT INTO {name} ({cols}) SELECT {cols} FROM {stage}"]
         self._transaction(statements, cleanup=[f"DROP TABLE {stage}"])
@@ -163,10 +163,16 @@ class JdbcTableStore:
             conn.close()
 
 
+def quote(identifier: str) -> str:
+    """A column name quoted as standard SQL (some column names here, like timestamp, are keywords)."""
+    return '"' + identifier.replace('"', '""') + '"'
+
+
 def replace_statement(table: str, stage: str, time_col: str) -> str:
     """DELETE of the rows a staged slice replaces: every row at one of its times.
 
     Hourly tables are keyed by hour start, and a streaming micro-batch emits
     each window once, so the staged times name exactly the rows to replace.
     """
-    return f"DELETE FROM {table} WHERE {time_col} IN (SELECT DISTINCT {time_col} FROM {stage})"
+    col = quote(time_col)
+    return f"DELETE FROM {table} WHERE {col} IN (SELECT DISTINCT {col} FROM {stage})"

@@ -87,7 +87,7 @@ def test_jdbc_target_hides_password_and_statement_text():
     t = JdbcTarget("jdbc:postgresql://db/x", "u", "secret")
     assert "secret" not in repr(t) and t.properties()["password"] == "secret"
     assert replace_statement("bytes", "stage", "timestamp") == \
-        "DELETE FROM bytes WHERE timestamp IN (SELECT DISTINCT timestamp FROM stage)"
+        'DELETE FROM bytes WHERE "timestamp" IN (SELECT DISTINCT "timestamp" FROM stage)'
 
 
 def test_streamed_archive_partition_columns(spark):
