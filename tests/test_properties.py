@@ -62,3 +62,22 @@ def test_five_minute_windows_roll_up_to_hours(spark, rows):
         if r.value is not None:
             rolled[key] = (rolled[key] or 0) + r.value
     assert rolled == {(r.timestamp, r.id): r.value for r in hourly.collect()}
+
+
+# Made-up text for names, including quotes, escapes, non-ASCII and surrounding spaces.
+names = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(946684800, 4102444799)), names, names,
+                               st.one_of(st.none(), st.integers(-2 ** 63, 2 ** 63 - 1)), names),
+                     min_size=1, max_size=20))
+def test_encoding_round_trips(spark, rows):
+    from pyspark.sql import functions as F
+
+    from celltraffic.functions import messages
+
+    df = spark.createDataFrame([(None if t is None else dt.datetime.fromtimestamp(t, dt.timezone.utc).replace(tzinfo=None),
+                                 i, a, b, p) for t, i, a, b, p in rows], SCHEMA)
+    decoded = messages.parse_traffic(messages.encode_traffic(df).select(F.col("value").cast("binary").alias("value")))
+    assert decoded.exceptAll(df).count() == 0 and df.exceptAll(decoded).count() == 0
