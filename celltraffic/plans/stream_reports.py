@@ -9,8 +9,10 @@ checkpoints go to a fresh folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.messages import parse_traffic
+from ..operators.enrich import ENRICHED_COLUMNS
 from ..operators.totals import TIME_COLUMN
 from ..schemas import ARCHIVE, METRIC, TELEMETRY_LINE
 from ..session import new_work_dir, use_utc
@@ -20,6 +22,7 @@ from ..sources.tables import DEVICE_MESSAGES, TELEMETRY_LINES, TableFolder
 from ..sources.topic import read_topic_files
 from ..streaming import telemetry as telemetry_stream
 from ..streaming import windows
+from ..streaming.enrichment import start_enrichment
 from ..streaming.quarantine import split_stream, start_quarantine
 from ..streaming.runner import await_all, read_sink, start_foreach_batch, start_to_files
 from . import serving
@@ -47,8 +50,15 @@ def _decoded_and_users(spark: SparkSession, root: str):
 
 
 def stream_enrich_traffic(spark: SparkSession, root: str) -> DataFrame:
-    traffic, users = _decoded_and_users(spark, root)
-    return run_to_files(spark, windows.enrich_stream(traffic, users), "stream_enrich_traffic")
+    """Decoded messages of known devices with user data; users are re-read every micro-batch."""
+    traffic, _ = _decoded_and_users(spark, root)
+    work = new_work_dir(spark, "stream_enrich_traffic")
+    store = ParquetTableStore(spark, f"{work}/tables")
+    await_all([start_enrichment(traffic, lambda: TableFolder(spark, root).users(), store, "enriched",
+                                f"{work}/checkpoint")])
+    store.create("enriched", StructType([f for f in traffic.schema.fields] + [
+        StructField("name", StringType()), StructField("email", StringType()), StructField("quota", LongType())]))
+    return store.read("enriched").select(*ENRICHED_COLUMNS)
 
 
 def _stream_totals(spark: SparkSession, root: str, key: str, name: str) -> DataFrame:

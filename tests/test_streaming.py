@@ -57,3 +57,25 @@ def test_telemetry_state_does_not_depend_on_batches(spark, data_dir, scratch_dir
     got = store.read("state").select(*expected.columns)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_enrichment_rereads_users_every_batch(spark, scratch_dir):
+    from celltraffic.streaming.enrichment import start_enrichment
+
+    src = f"{scratch_dir}/src2"
+    # Made-up traffic of device u2, one row per micro-batch.
+    _write_batches(spark, src, [[(10, 1)], [(20, 2)]], TRAFFIC,
+                   lambda x: (T0 + dt.timedelta(seconds=x[0]), "u2", "A", x[1], "SKYPE"))
+    stream = spark.readStream.schema(TRAFFIC).option("maxFilesPerTrigger", 1).parquet(f"{src}/b*")
+    calls = []
+
+    def load_users():
+        # Made-up user table: u2 is added after the first micro-batch.
+        calls.append(1)
+        rows = [("u1", "n1", "a@x", 1)] + ([("u2", "n2", "b@x", 2)] if len(calls) > 1 else [])
+        return spark.createDataFrame(rows, "id string, name string, email string, quota long")
+
+    store = ParquetTableStore(spark, f"{scratch_dir}/tables")
+    await_all([start_enrichment(stream, load_users, store, "enriched", f"{scratch_dir}/ck3")])
+    got = [(r.bytes, r.email) for r in store.read("enriched").collect()]
+    assert got == [(2, "b@x")] and len(calls) >= 2
