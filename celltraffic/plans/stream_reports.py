@@ -141,20 +141,20 @@ def stream_antenna_status(spark: SparkSession, root: str) -> DataFrame:
     return store.read("antenna_state")
 
 
-def _run_speed_layer(spark: SparkSession, root: str, name: str):
+def _run_speed_layer(spark: SparkSession, root: str, name: str, metrics_from_archive: bool = False):
     use_utc(spark)
     work = new_work_dir(spark, name)
     store = ParquetTableStore(spark, f"{work}/tables")
     layer = start_speed_layer(topic_stream(spark, root), TableFolder(spark, root).users(), store,
-                              f"{work}/archive", f"{work}/checkpoints")
+                              f"{work}/archive", f"{work}/checkpoints", metrics_from_archive=metrics_from_archive)
     await_all(layer.queries())
     store.create(METRICS_TABLE, METRIC)
     return store, work
 
 
 def speed_layer_job(spark: SparkSession, root: str) -> DataFrame:
-    """The whole speed layer over the topic; returns the long ``bytes`` table it wrote."""
-    store, _ = _run_speed_layer(spark, root, "speed_layer_job")
+    """The whole speed layer, reading the topic once; returns the long ``bytes`` table it wrote."""
+    store, _ = _run_speed_layer(spark, root, "speed_layer_job", metrics_from_archive=True)
     return store.read(METRICS_TABLE)
 
 
