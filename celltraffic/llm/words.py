@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+# Bytes hashed at once, so that the running sums stay in a core's cache.
+_HASHED_BYTES = 1 << 16
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -71,6 +73,14 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
 
     ``bounds`` holds the start of each text in ``data`` and the end of the last one.
     """
+    parts = [_hash_words(data, bounds[i:j + 1]) for i, j in chunks(bounds, _HASHED_BYTES)]
+    if not parts:
+        return Words(np.zeros(0, np.uint64), np.zeros(1, np.int64))
+    counts = np.concatenate([np.diff(p.offsets) for p in parts])
+    return Words(np.concatenate([p.hashes for p in parts]), np.concatenate([[0], np.cumsum(counts)]))
+
+
+def _hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     start, n = int(bounds[0]), int(bounds[-1] - bounds[0])
     if not n:
         return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
