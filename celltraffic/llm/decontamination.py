@@ -186,5 +186,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without documents that hold a benchmark passage; rows without an id stay."""
-    hit = contamination(docs, benchmark, id_col, text_col).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id"))
-    return docs.join(hit.distinct(), docs[id_col] == F.col("_hit_id"), "left_anti")
+    hit = contamination(docs, benchmark, id_col, text_col).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id")).distinct()
+    return docs.join(hit, docs[id_col] == hit["_hit_id"], "left_anti")

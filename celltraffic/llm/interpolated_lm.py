@@ -57,7 +57,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.filter(pc.equal(batch.column("tuning"), tuning))
             data, bounds = text_bytes(part.column("text"))
             for lo, hi in chunks(bounds, BLOCK_BYTES):
-                hashes, offsets = hash_words(data, bounds[lo:hi + 1])
+                hashes, offsets, _ = hash_words(data, bounds[lo:hi + 1])
                 tokens = np.insert(hashes, offsets[1:], _END)
                 words, numbers = np.unique(tokens, return_inverse=True)
                 sizes, learned = np.diff(offsets) + 1, part.column("learned").slice(lo, hi - lo)

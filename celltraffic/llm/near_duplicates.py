@@ -1,7 +1,7 @@
 """Near-duplicate documents by MinHash, with odd sketches to verify candidates.
 
 1. Each document becomes the set of its distinct word shingles. 128 MinHash samples of the set give
-   32 band keys (for candidates) and are folded into a 256-bit parity bitmap, the odd sketch. Two
+   40 band keys (for candidates) and are folded into a 256-bit parity bitmap, the odd sketch. Two
    sketches differ in few bits if the samples mostly agree, so the population count of their XOR
    estimates high similarities closely.
 2. Documents with equal sets form a class, of which one member goes on.
@@ -11,7 +11,7 @@
    A neighbourhood too large for one task is cut into blocks, and each two blocks meet in a task.
 5. The links are joined into components.
 
-A pair at the threshold shares no band key with a chance of about 1 in 100,000, and fails the sketch
+A pair of 80 % similarity shares no band key with a chance of about 1 in 100,000, and fails the sketch
 with a chance of less than that; near copies usually have more than one way to be linked.
 """
 
@@ -30,8 +30,8 @@ from .words import chunks, hash_words, mix, text_bytes
 from .work import id_and_text, saved, sorted_groups
 
 WORDS_PER_SHINGLE = 5
-MIN_PERCENT = 85
-SAMPLES, BANDS, ROWS, SKETCH_BITS = 128, 32, 7, 256
+MIN_PERCENT = 80
+SAMPLES, BANDS, ROWS, SKETCH_BITS = 128, 40, 6, 256
 # Shingles (of 8 bytes) that one task compares at once.
 SHINGLES_PER_BLOCK = 2_000_000
 # How far below the threshold a sketch's estimate may lie: five standard errors of the samples.
@@ -47,7 +47,7 @@ _PLACE = _random.integers(0, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a shorter text is one shingle, an empty one none."""
-    hashes, offsets = hash_words(data, bounds)
+    hashes, offsets, _ = hash_words(data, bounds)
     full = max(0, len(hashes) - width + 1)
     rolled = np.zeros(full, np.uint64)
     for k in range(width):

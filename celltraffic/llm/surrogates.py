@@ -177,7 +177,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     def replaced(found: Column, parts: Column) -> Column:
         def one(entity: Column, i: Column) -> Column:
             new = let(entity_kind(entity), lambda kind: surrogate(
-                entity, kind, key, F.coalesce(F.element_at("_attempts", identity(entity, kind)), F.lit(0))))
+                entity, kind, key, F.coalesce(F.element_at(again["_attempts"], identity(entity, kind)), F.lit(0))))
             return F.concat(new, F.get(parts, i + 1))
         return F.concat(F.get(parts, F.lit(0)), F.array_join(F.transform(found, one), ""))
 

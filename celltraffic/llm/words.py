@@ -27,10 +27,12 @@ _powers: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1
 
 
 class Words(NamedTuple):
-    """Word hashes of several texts in a row; text ``i`` has ``hashes[offsets[i]:offsets[i + 1]]``."""
+    """Words of several texts in a row; text ``i`` has the words ``offsets[i]`` to ``offsets[i + 1]``."""
 
     hashes: np.ndarray
     offsets: np.ndarray
+    starts: np.ndarray
+    """Where each word starts in the bytes."""
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -75,15 +77,16 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     """
     parts = [_hash_words(data, bounds[i:j + 1]) for i, j in chunks(bounds, _HASHED_BYTES)]
     if not parts:
-        return Words(np.zeros(0, np.uint64), np.zeros(1, np.int64))
+        return Words(np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.int64))
     counts = np.concatenate([np.diff(p.offsets) for p in parts])
-    return Words(np.concatenate([p.hashes for p in parts]), np.concatenate([[0], np.cumsum(counts)]))
+    return Words(np.concatenate([p.hashes for p in parts]), np.concatenate([[0], np.cumsum(counts)]),
+                 np.concatenate([p.starts for p in parts]))
 
 
 def _hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     start, n = int(bounds[0]), int(bounds[-1] - bounds[0])
     if not n:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
+        return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64), np.zeros(0, np.int64))
     text, edges = data[start:start + n], bounds - start
     is_word = ~_SPACES[text]
     edge = np.zeros(n + 1, bool)
@@ -96,4 +99,4 @@ def _hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[_LOWER[text]] * _power("up", n), out=sums[1:])
     hashes = mix((sums[end] - sums[first]) * _power("down", n)[first])
-    return Words(hashes, np.searchsorted(first, edges))
+    return Words(hashes, np.searchsorted(first, edges), first + start)
