@@ -17,6 +17,7 @@ import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,37 +25,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from .words import chunks, text_bytes
+from .words import chunks, hash_words, text_bytes
 from .work import id_and_text, saved
 
 CAPACITY = 4096
 END_ID = 1
 # Distinct words whose token ids a task remembers.
-_REMEMBERED = 300_000
+_REMEMBERED = 1_000_000
 # Pieces that are numbered together in one task.
 _PIECES_PER_SLICE = 200_000
 
 
 class WordTokenizer:
-    """Token ids of texts as little-endian 32-bit bytes, encoding every distinct word once.
+    """Token ids of whole texts, encoding every distinct word once.
 
-    For tokenizers that never join characters across white space.
+    For tokenizers that ignore case and never join characters across white space. Words are told apart
+    by 64-bit hashes.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        if len(self._known) + len(new) > _REMEMBERED:
-            self._known, new = {}, list(set().union(*split))
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = np.zeros(0, np.uint64)  # sorted; each with the place and number of its ids
+        self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, "<u4")
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        at = np.searchsorted(self._words, hashes)
+        self._starts = np.insert(self._starts, at, len(self._ids) + np.cumsum(sizes) - sizes)
+        self._sizes = np.insert(self._sizes, at, sizes)
+        self._words = np.insert(self._words, at, hashes)
+        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), "<u4", sizes.sum()))
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        hashes, offsets, starts = hash_words(data, bounds)
+        distinct, example, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self._words) > _REMEMBERED:
+            self._forget()
+        new = ~np.isin(distinct, self._words, assume_unique=True)
+        ends = np.append(starts[1:], bounds[-1])
+        self._learn(distinct[new], [data[starts[i]:ends[i]].tobytes().strip().decode() for i in example[new]])
+        spot = np.searchsorted(self._words, distinct)[numbers]
+        sizes = self._sizes[spot]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._ids[np.repeat(self._starts[spot] - before[:-1], sizes) + np.arange(before[-1])]
+        return np.split(ids, before[offsets[1:-1]])
 
 
 def _pieces(path: str, capacity: int, end_id: int):
@@ -63,9 +84,8 @@ def _pieces(path: str, capacity: int, end_id: int):
         for batch in batches:
             data, bounds = text_bytes(batch.column("text"))
             for lo, hi in chunks(bounds):
-                texts = [data[a:b].tobytes() for a, b in zip(bounds[lo:hi], bounds[lo + 1:hi + 1], strict=True)]
                 rows = [(i, start // (4 * capacity), start // 4, len(piece) // 4, zlib.crc32(piece))
-                        for i, ids in enumerate(tokenizer.encode(texts), lo) for ids in [ids + end]
+                        for i, ids in enumerate(tokenizer.encode(data, bounds[lo:hi + 1]), lo) for ids in [ids.tobytes() + end]
                         for start in range(0, len(ids), 4 * capacity) for piece in [ids[start:start + 4 * capacity]]]
                 doc, piece, start, length, crc = map(pa.array, zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays(

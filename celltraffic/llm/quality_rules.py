@@ -21,18 +21,14 @@ MAX_REPEATED_PERCENT = 30
 SAMPLE_ROWS = 2000
 
 
-def _letters(text: Column, kind: str) -> Column:
-    return F.length(F.regexp_replace(text, rf"[^\p{{{kind}}}]+", ""))
-
-
-# What each rule rejects, from the text and the measures of ``measure``.
-RULES: dict[str, Column] = {
-    "symbols": 10 * F.col("n_symbols") > F.col("n_words"),
-    "word_length": (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 15 * F.col("n_words")),
-    "repeated_lines": 2 * F.col("n_dup_lines") > (1 + F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))),
-    "capitals": 2 * _letters(F.col("text"), "Lu") > _letters(F.col("text"), "L"),
-    "few_letters": 2 * _letters(F.col("text"), "L") < F.col("word_chars"),
-    "exclamation": 10 * F.regexp_count("text", F.lit("[!?]{2,}")) > F.col("n_words"),
+# What each rule rejects, as a condition on the text and the measures of ``measure``.
+RULES = {
+    "symbols": "10 * n_symbols > n_words",
+    "word_length": "word_chars < 2 * n_words OR word_chars > 15 * n_words",
+    "repeated_lines": r"2 * n_dup_lines > 1 + regexp_count(text, '\n')",
+    "capitals": r"2 * regexp_count(text, r'\p{Lu}') > regexp_count(text, r'\p{L}')",
+    "few_letters": r"2 * regexp_count(text, r'\p{L}') < word_chars",
+    "exclamation": "10 * regexp_count(text, '[!?]{2,}') > n_words",
 }
 
 
@@ -76,7 +72,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     ).select("doc_id", "text", "counts.*", "n_symbols", "n_dup_lines")
 
 
-def rule_order(measured: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
+def rule_order(measured: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejected documents per second of run time on at most ``sample_rows`` documents."""
     sample = saved(measured.sample(0.1, seed=1).limit(sample_rows), "rule-sample")
 
@@ -88,13 +84,13 @@ def rule_order(measured: DataFrame, rules: dict[str, Column], sample_rows: int =
     _, idle = min(run(F.lit(False)) for _ in range(2))
     gain = {}
     for name, rejects in rules.items():
-        rejected, seconds = run(rejects)
+        rejected, seconds = run(F.expr(rejects))
         gain[name] = rejected / max(seconds - idle, 0.001)
     return sorted(rules, key=lambda name: -gain[name])
 
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        rules: dict[str, Column] | None = None) -> DataFrame:
+                        rules: dict[str, str] | None = None) -> DataFrame:
     """Measure every whole text and decide whether to keep it.
 
     Returns for each row ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -107,7 +103,7 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     measured = measure(docs, id_col, text_col)
     cascade = F.when(F.col("base_failed"), "base")
     for name in rule_order(measured, rules):
-        cascade = cascade.when(rules[name], name)
+        cascade = cascade.when(F.expr(rules[name]), name)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (measured.withColumn("base_failed", failed).withColumn("rejected_by", cascade)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
