@@ -40,12 +40,15 @@ def as_text(value: str | Column) -> Column:
 
 
 def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+    return F.try_variant_get(v, f"$[0].{name}", "variant")
 
 
 def _is_integer(kind: Column) -> Column:
-    """A JSON integer: stored as an integer type, or as a scale-0 decimal when beyond 64 bits."""
-    return kind.isin(*INTEGER_KINDS) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+    """A JSON integer: stored as an integer type, or as a scale-0 decimal when beyond 64 bits.
+
+    Shorter scale-0 decimals are fractions such as ``12.0``.
+    """
+    return kind.isin(*INTEGER_KINDS) | kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
 
 
 def _int_or_null(field: Column, kind: Column) -> Column:
@@ -79,10 +82,11 @@ def _typed_fields(df: DataFrame, text: Column, names: list[str]) -> tuple[DataFr
     expression into several references when it collapses projections.
     """
     keep = df.columns
-    # Text that parses as JSON and opens with a brace is an object; this avoids
-    # describing the whole document's schema just to learn its top-level type.
-    parsed = F.try_parse_json(text)
-    df = df.select(*keep, F.when(F.ltrim(text).startswith("{"), parsed).alias("_v"))
+    # The parser ignores whatever follows the first JSON value. Inside a list closed by a 0, the text
+    # must be that one value for the 0 to come second. If it opens with a brace, it is an object.
+    listed = F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
+    df = df.select(*keep, listed.alias("_l"))
+    df = df.select(*keep, F.when(F.try_variant_get("_l", "$[1]", "string") == "0", F.col("_l")).alias("_v"))
     df = df.select(*keep, "_v", *[_field(F.col("_v"), n).alias(f"_f_{n}") for n in names])
     df = df.select(*keep, "_v", *[f"_f_{n}" for n in names],
                    *[F.schema_of_variant(f"_f_{n}").alias(f"_k_{n}") for n in names])

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.messages import VALID_FROM, VALID_UNTIL
 from ..functions.timecols import day_of
 
 
@@ -24,7 +25,12 @@ def last_traffic_day(traffic: DataFrame) -> dt.date | None:
 
 
 def hourly_forecast(traffic: DataFrame, target_day: dt.date | None = None, history_days: int = 7) -> DataFrame:
-    """(antenna_id, hour, forecast_bytes, days_observed) for the 24 hours of ``target_day``."""
+    """(antenna_id, hour, forecast_bytes, days_observed) for the 24 hours of ``target_day``.
+
+    Rows with an impossible time (before 2000 or after 2099) are left out.
+    """
+    traffic = traffic.where(F.col("timestamp").between(
+        F.lit(VALID_FROM).cast("timestamp"), F.lit(VALID_UNTIL).cast("timestamp") - F.expr("INTERVAL 1 SECOND")))
     if target_day is None:
         last = last_traffic_day(traffic)
         if last is None:

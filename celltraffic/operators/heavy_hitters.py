@@ -1,102 +1,31 @@
-"""Weighted heavy hitters per hour with mergeable Misra-Gries summaries.
+"""Devices that carry a large share of an hour's traffic, without totals for every device.
 
-Finds, per hour, the devices that carry at least a given share of the hour's
-bytes without computing exact per-device totals (no shuffle of one row per
-device-hour). Each task folds its rows into a summary of at most ``k``
-counters per hour; summaries are merged in two rounds (per hour in salted
-slices, then per hour). Misra-Gries counters underestimate a device's bytes by at most
-W / (k + 1), W being the hour's total, and merging keeps that bound.
-
-With ``share`` = 1 % and ``slack`` = 0.1 %: k = ceil(2 / slack) - 1 makes the
-error at most slack / 2 of W; devices whose counter reaches share - slack / 2
-are listed, so every device at or above ``share`` is listed and none below
-``share - slack``; the reported estimate adds back half the error bound.
+Devices are hashed into cells, and bytes are summed by hour and cell. A device can only reach the share if
+its cell does, and at most ``1 / share`` cells of an hour can. Only devices in those cells are summed.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timecols import hour_start
 
-SUMMARY_SCHEMA = "hour timestamp, id string, weight double"
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction of one hour: subtract the (k+1)-th largest counter, keep positive ones."""
-    if len(counts) <= k:
-        return counts
-    cut = np.partition(counts.to_numpy(), len(counts) - k - 1)[len(counts) - k - 1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _reduce(weights: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction of every hour in a (hour, id)-indexed series that has more than k ids."""
-    sizes = weights.groupby(level=0, sort=False).size()
-    big = sizes.index[sizes > k]
-    if len(big) == 0:
-        return weights
-    parts = [weights[~weights.index.get_level_values(0).isin(big)]]
-    for hour in big:
-        part = weights.xs(hour, level=0, drop_level=False)
-        parts.append(_prune(part, k))
-    return pd.concat(parts)
-
-
-def _frame(weights: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame({"hour": weights.index.get_level_values(0), "id": weights.index.get_level_values(1).astype(str),
-                         "weight": weights.to_numpy()})
-
-
-def _summaries(k: int):
-    """Per task: fold record batches into at most k counters per hour."""
-    def fold(batches):
-        state = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            local = pdf.groupby(["hour", "id"], sort=False)["weight"].sum()
-            state = local if state is None else state.add(local, fill_value=0.0)
-            state = _reduce(state, 2 * k)
-        if state is not None:
-            yield _frame(_reduce(state, k))
-    return fold
-
+CELLS = 4096
 
-def _merger(k: int):
-    """Merge the summaries of one group of tasks (or hours), hour by hour."""
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pdf
-        return _frame(_reduce(pdf.groupby(["hour", "id"], sort=False)["weight"].sum(), k))
-    return merge
 
+def heavy_hitters(traffic: DataFrame, share: float = 0.01, cells: int = CELLS) -> DataFrame:
+    """(hour, id, bytes_estimate) of devices carrying ``share`` or more of the hour's bytes.
 
-def heavy_hitters(traffic: DataFrame, share: float = 0.01, slack: float = 0.001,
-                  salts: int = 32) -> DataFrame:
-    """(hour, id, bytes_estimate) of devices carrying about ``share`` or more of the hour's bytes."""
-    k = math.ceil(2.0 / slack) - 1
-    rows = (traffic.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()
-                          & F.col("bytes").isNotNull() & (F.col("bytes") >= 0))
-            .select(hour_start("timestamp").alias("hour"), "id", F.col("bytes").cast("double").alias("weight")))
-    totals = rows.groupBy("hour").agg(F.sum("weight").alias("total"))
-    local = rows.mapInPandas(_summaries(k), SUMMARY_SCHEMA)
-    # Two merge rounds. Round one merges each hour's task summaries in ``salts``
-    # slices, round two merges an hour's slices. Groups are hashed into at most
-    # ``groups`` Python calls; inside a call every hour is merged on its own.
-    groups = int(traffic.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_key = F.pmod(F.spark_partition_id(), F.lit(salts))
-    first = (local.withColumn("_g", F.pmod(F.xxhash64("hour", slice_key), F.lit(groups)))
-             .groupBy("_g").applyInPandas(_merger(k), SUMMARY_SCHEMA))
-    merged = (first.withColumn("_g", F.pmod(F.xxhash64("hour"), F.lit(groups)))
-              .groupBy("_g").applyInPandas(_merger(k), SUMMARY_SCHEMA))
-    half_error = F.col("total") / F.lit(2.0 * (k + 1))
-    return (merged.join(totals, "hour")
-            .where(F.col("weight") >= F.col("total") * F.lit(share) - half_error)
-            .select("hour", "id", (F.col("weight") + half_error).alias("bytes_estimate")))
+    Rows without time, device or bytes and rows with negative bytes are left out.
+    """
+    rows = (traffic.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull() & (F.col("bytes") >= 0))
+            .select(hour_start("timestamp").alias("hour"), "id", F.col("bytes").cast("double").alias("bytes"),
+                    F.pmod(F.xxhash64("id"), F.lit(cells)).alias("cell")))
+    sums = rows.groupBy("hour", "cell").agg(F.sum("bytes").alias("cell_bytes"))
+    totals = sums.groupBy("hour").agg(F.sum("cell_bytes").alias("total"))
+    # Multiplying by the inverse share keeps a device with exactly that share in.
+    heavy = sums.join(totals, "hour").where(F.col("cell_bytes") * (1 / share) >= F.col("total"))
+    return (rows.join(heavy.select("hour", "cell", "total"), ["hour", "cell"])
+            .groupBy("hour", "id", "total").agg(F.sum("bytes").alias("bytes_estimate"))
+            .where(F.col("bytes_estimate") * (1 / share) >= F.col("total")).select("hour", "id", "bytes_estimate"))

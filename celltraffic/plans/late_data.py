@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.messages import parse_traffic
+from ..functions.messages import VALID_FROM, parse_traffic
 from ..operators.enrich import enrich
 from ..session import new_work_dir, use_utc
 from ..sources.topic import read_topic_files
@@ -22,6 +22,19 @@ from ..streaming.windows import WATERMARK, WINDOW, enrich_stream, with_watermark
 
 WINDOW_SECONDS = 300
 DELAY_SECONDS = 60
+# A device clock may run this far ahead of the record's arrival.
+MAX_AHEAD = "INTERVAL 1 HOUR"
+
+
+def timed_traffic(messages: DataFrame) -> DataFrame:
+    """Decoded traffic with ``plausible``: whether its time can be true, given when it arrived.
+
+    A single time far in the future would move the watermark there, and all later messages would
+    count as late. Such rows must not reach a watermark.
+    """
+    traffic = parse_traffic(messages.withColumnRenamed("timestamp", "arrival"), keep=["arrival"])
+    ahead = F.col("timestamp") > F.col("arrival") + F.expr(MAX_AHEAD)
+    return traffic.withColumn("plausible", ~ahead & (F.col("timestamp") >= F.lit(VALID_FROM).cast("timestamp"))).drop("arrival")
 
 
 def window_counts(df: DataFrame) -> DataFrame:
@@ -35,17 +48,18 @@ def late_data_report(spark: SparkSession, topic_path: str, users: DataFrame) ->
 
     ``status`` is complete (nothing dropped), partial (late rows dropped after
     the window was emitted), dropped (every row came after the window closed)
-    or open (the final watermark has not passed the window's end).
+    open (the final watermark has not passed the window's end), or quarantined (its rows have an
+    impossible time and are kept from the stream).
     """
     use_utc(spark)
     work = new_work_dir(spark, "late_data")
-    stream = enrich_stream(parse_traffic(read_topic_files(spark, topic_path, stream=True, files_per_batch=1)), users)
+    stream = enrich_stream(timed_traffic(read_topic_files(spark, topic_path, stream=True, files_per_batch=1)).where("plausible"), users)
     emitted_df = window_counts(with_watermark(stream, WATERMARK))
     await_all([start_to_files(emitted_df, f"{work}/emitted", f"{work}/checkpoint")])
     emitted = read_sink(spark, f"{work}/emitted", emitted_df.schema)
 
-    everything = enrich(parse_traffic(read_topic_files(spark, topic_path)), users).where(
-        F.col("timestamp").isNotNull())
+    arrived = timed_traffic(read_topic_files(spark, topic_path)).where(F.col("timestamp").isNotNull())
+    everything = enrich(arrived.where("plausible"), users)
     latest = everything.agg(F.max(F.unix_micros("timestamp")).alias("t")).first()["t"]
     final_watermark = F.lit((latest if latest is not None else 0) - DELAY_SECONDS * 1_000_000)
     all_rows = window_counts(everything)
@@ -58,8 +72,13 @@ def late_data_report(spark: SparkSession, topic_path: str, users: DataFrame) ->
               .when(F.col("emitted_records").isNull(), "dropped")
               .when(F.col("emitted_records") == F.col("records"), "complete")
               .otherwise("partial"))
-    return (joined.select("antenna_id", "window_start", F.col("records").alias("all_records"),
+    report = (joined.select("antenna_id", "window_start", F.col("records").alias("all_records"),
                     F.col("sum_bytes").alias("all_bytes"),
                     F.coalesce("emitted_records", F.lit(0)).alias("emitted_records"), "emitted_bytes",
                     (F.col("records") - F.coalesce("emitted_records", F.lit(0))).alias("late_records"),
                     status.alias("status")))
+    quarantined = window_counts(enrich(arrived.where("NOT plausible"), users)).select(
+        "antenna_id", "window_start", F.col("records").alias("all_records"), F.col("sum_bytes").alias("all_bytes"),
+        F.lit(0).alias("emitted_records"), F.lit(None).cast("long").alias("emitted_bytes"), F.lit(0).alias("late_records"),
+        F.lit("quarantined").alias("status"))
+    return report.unionByName(quarantined)

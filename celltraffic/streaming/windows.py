@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.activity import distinct_estimate
 from ..operators.enrich import ENRICHED_COLUMNS
 from ..operators.totals import METRIC_KEYS, SPEED_TYPES, TIME_COLUMN
 from ..operators.users import usable_users
@@ -74,7 +75,7 @@ def active_devices_approx(traffic: DataFrame, window: str = WINDOW, delay: str =
     """HyperLogLog++ estimate of distinct devices per antenna and closed window."""
     return (with_watermark(traffic, delay)
             .groupBy("antenna_id", F.window("timestamp", window))
-            .agg(F.approx_count_distinct("id", rsd).cast("double").alias("devices_estimate"))
+            .agg(distinct_estimate("id", rsd).alias("devices_estimate"))
             .select("antenna_id", F.col("window.start").alias("window_start"), "devices_estimate"))
 
 

@@ -74,7 +74,7 @@ def test_heavy_hitters_with_small_summaries_and_a_hot_device(spark):
             for s in range(0, 7200, 2)]
     traffic = spark.createDataFrame(rows, "timestamp timestamp, id string, antenna_id string, bytes long, app string") \
         .repartition(16)
-    _check_heavy_hitters(heavy_hitters.heavy_hitters(traffic, share=0.05, slack=0.02), traffic, 0.05, 0.02)
+    _check_heavy_hitters(heavy_hitters.heavy_hitters(traffic, share=0.05), traffic, 0.05, 0.02)
 
 
 def test_streamed_distinct_devices_within_five_percent(spark, data_dir):
