@@ -72,9 +72,10 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     ).select("doc_id", "text", "counts.*", "n_symbols", "n_dup_lines")
 
 
-def rule_order(measured: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
+def rule_order(docs: DataFrame, rules: dict[str, str], id_col: str = "doc_id", text_col: str = "text",
+               sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejected documents per second of run time on at most ``sample_rows`` documents."""
-    sample = saved(measured.sample(0.1, seed=1).limit(sample_rows), "rule-sample")
+    sample = saved(measure(docs.sample(0.1, seed=1).limit(sample_rows), id_col, text_col), "rule-sample")
 
     def run(condition: Column) -> tuple[int, float]:
         began = time.perf_counter()
@@ -102,7 +103,7 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rules = RULES if rules is None else rules
     measured = measure(docs, id_col, text_col)
     cascade = F.when(F.col("base_failed"), "base")
-    for name in rule_order(measured, rules):
+    for name in rule_order(docs, rules, id_col, text_col):
         cascade = cascade.when(F.expr(rules[name]), name)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (measured.withColumn("base_failed", failed).withColumn("rejected_by", cascade)
