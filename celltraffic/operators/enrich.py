@@ -6,8 +6,9 @@ The join is an inner equi-join on the device id against the usable users
 At scale the traffic side is huge and the user side is small but unbounded
 (one row per subscriber). No broadcast is forced: AQE turns the shuffle join
 into a broadcast join only once the user side has been measured below
-``spark.sql.adaptive.autoBroadcastJoinThreshold``, and splits a skewed id
-partition (a very heavy device) otherwise. Reports that only need totals use
+``spark.sql.adaptive.autoBroadcastJoinThreshold``. Otherwise a very heavy
+device would land in one task, so traffic rows carry a salt and every user row
+is repeated once per salt. Reports that only need totals use
 :func:`enriched_cells`, which aggregates traffic before the join so that the
 join input is one row per device, hour, antenna and app instead of one per
 event.
@@ -24,17 +25,16 @@ from .users import usable_users
 
 ENRICHED_COLUMNS = TRAFFIC_COLUMNS + ["name", "email", "quota"]
 
+# Tasks that the rows of one device can spread over in the join.
+SALTS = 16
 
-def enrich(traffic: DataFrame, users: DataFrame, broadcast_users: bool = False) -> DataFrame:
-    """Traffic rows of known devices with their user's name, e-mail and quota.
 
-    ``broadcast_users`` forces a broadcast of the user side; only set it when
-    the user table is known to fit in executor memory.
-    """
-    u = usable_users(users)
-    if broadcast_users:
-        u = F.broadcast(u)
-    return traffic.join(u, "id", "inner").select(*ENRICHED_COLUMNS)
+def enrich(traffic: DataFrame, users: DataFrame) -> DataFrame:
+    """Traffic rows of known devices with their user's name, e-mail and quota (batch or stream)."""
+    salted_users = usable_users(users).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.hash("timestamp", "antenna_id", "bytes", "app"), F.lit(SALTS))
+    return (traffic.withColumn("_salt", salt).join(salted_users, ["id", "_salt"], "inner")
+            .select(*ENRICHED_COLUMNS))
 
 
 def enriched_cells(traffic: DataFrame, users: DataFrame, bucket_seconds: int,

@@ -8,8 +8,9 @@ For a set of hours (one hour per scheduled run, or every hour for a backfill):
    ``bytes_hourly`` table, and quota breaches by device and by e-mail,
 4. copy the raw rows of those hours to the history.
 
-Every table write *replaces* the hours it covers, so rerunning an hour (or a
-whole backfill) leaves the tables as after one run and other hours untouched.
+Every table write *replaces* what the run's hours held, even where it has no
+new rows, so rerunning an hour (or a whole backfill) leaves the tables as after
+one run and other hours untouched.
 A backfill is one Spark job over all hours rather than a loop of hourly jobs.
 
 Run it with ``python -m celltraffic.plans.batch_layer --help``.
@@ -18,13 +19,16 @@ Run it with ``python -m celltraffic.plans.batch_layer --help``.
 from __future__ import annotations
 
 import argparse
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timecols import HOUR_SECONDS, hour_start
+from ..functions.timecols import HOUR_SECONDS
 from ..operators.enrich import enriched_cells
 from ..operators.quota import emails_over_quota_from
 from ..operators.totals import HOURLY_TYPES, long_metrics_from_cells, totals_from_cells
@@ -42,29 +46,24 @@ OVER_QUOTA_BY_ID = "users_over_quota"
 OVER_QUOTA_BY_EMAIL = "user_quota_limit"
 
 
-def select_hours(archive: DataFrame, hours: list[datetime] | None) -> DataFrame:
-    """Archive rows of the given UTC hours (partition filters only), or of every partitioned hour.
+def partition_rows(archive: DataFrame, hours: list[datetime] | None) -> DataFrame:
+    """Archive rows filed under the given UTC hours, or under any hour (partition filters only)."""
+    if hours is None:
+        return archive.dropna(subset=PARTITION_COLUMNS)
+    return archive.where(reduce(or_, [hour_filter(h) for h in hours]))
 
-    Rows are kept only when their event time lies in their partition's hour,
-    so that replacing an hour never touches another one.
-    """
+
+def event_rows(archive: DataFrame, hours: list[datetime] | None) -> DataFrame:
+    """Archive rows whose event time lies in the given UTC hours, wherever they are filed."""
     if hours is None:
-        cond = F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull() \
-            & F.col("hour").isNotNull()
-    else:
-        cond = None
-        for h in hours:
-            c = hour_filter(utc_hour(h))
-            cond = c if cond is None else cond | c
-    return archive.where(cond)
+        return archive
+    return archive.where(reduce(or_, [(F.col("timestamp") >= F.lit(h)) & (F.col("timestamp") < F.lit(h + timedelta(hours=1)))
+                                      for h in hours]))
 
 
 def batch_outputs(archive_rows: DataFrame, users: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Result tables for the given archive rows, and the enriched cells they share."""
-    in_hour = archive_rows.where(
-        F.make_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("hour"), F.lit(0), F.lit(0))
-        == hour_start("timestamp"))
-    cells = enriched_cells(in_hour.select(*TRAFFIC_COLUMNS), users, HOUR_SECONDS, ("antenna_id", "app"))
+    cells = enriched_cells(archive_rows.select(*TRAFFIC_COLUMNS), users, HOUR_SECONDS, ("antenna_id", "app"))
     cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
     outputs = {table: totals_from_cells(cells, key) for key, table in TOTAL_TABLES.items()}
     outputs[LONG_TABLE] = long_metrics_from_cells(cells, HOURLY_TYPES)
@@ -82,30 +81,48 @@ TIME_OF = {LONG_TABLE: "timestamp", TOTAL_TABLES["antenna_id"]: "data", TOTAL_TA
 
 
 def run_batch_layer(spark: SparkSession, archive_root: str, users: DataFrame, store, history_root: str,
-                    hours: list[datetime | str] | None = None) -> None:
-    """Recompute and publish the given hours (all partitioned hours when ``hours`` is None)."""
-    rows = select_hours(read_archive(spark, archive_root), hours)
-    outputs, cells = batch_outputs(rows, users)
+                    hours: list[datetime | str] | None = None, by_event_time: bool = False) -> None:
+    """Recompute and publish the given hours, or the whole archive when ``hours`` is None.
+
+    The scheduled run of an hour reads that hour's partition alone and publishes
+    every row in it, at the row's own hour. With ``by_event_time``, and for the
+    whole archive, an hour's results come from all rows whose event time lies in
+    it; this finds misfiled rows, but has to look at every partition. Hours with
+    misfiled rows should be rerun the way they were first published.
+    """
+    archive = read_archive(spark, archive_root)
+    chosen = None if hours is None else sorted({utc_hour(h) for h in hours})
+    if chosen is None or by_event_time:
+        def publish(df: DataFrame, table: str) -> None:
+            if chosen is None:
+                store.replace_all_hours(df, table, TIME_OF[table])
+            else:
+                store.replace_hours(df, table, TIME_OF[table], chosen)
+        publish_outputs(event_rows(archive, chosen), users, publish)
+    else:
+        for hour in chosen:
+            publish_outputs(partition_rows(archive, [hour]), users,
+                            lambda df, table, hour=hour: store.replace_run(df, table, TIME_OF[table], hour))
+    if chosen is None or chosen:
+        write_history(partition_rows(archive, chosen), history_root)
+
+
+def publish_outputs(archive_rows: DataFrame, users: DataFrame, publish: Callable[[DataFrame, str], None]) -> None:
+    """Compute the result tables of some archive rows and hand each to ``publish``."""
+    outputs, cells = batch_outputs(archive_rows, users)
     try:
         for table, df in outputs.items():
-            store.replace_hours(df, table, TIME_OF[table], len(hours) if hours else None)
+            publish(df, table)
     finally:
         cells.unpersist()
-    write_history(rows, history_root)
-
-
-def archive_hours(spark: SparkSession, archive_root: str) -> list[datetime]:
-    """The distinct partitioned hours of the archive (one small aggregate)."""
-    from datetime import timezone
-    parts = (read_archive(spark, archive_root).select(*PARTITION_COLUMNS).dropna().distinct()
-             .orderBy(*PARTITION_COLUMNS).collect())
-    return [datetime(r.year, r.month, r.day, r.hour, tzinfo=timezone.utc) for r in parts]
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(description="Batch layer: recompute hourly results from the archive")
     p.add_argument("--hour", action="append",
                    help="hour to process, ISO-8601 with offset (repeatable); omit for every hour")
+    p.add_argument("--by-event-time", action="store_true",
+                   help="take the hours' rows from every partition, by event time (reruns after a backfill)")
     p.add_argument("--archive", required=True)
     p.add_argument("--history", required=True)
     p.add_argument("--results-root", help="Parquet root for result tables instead of JDBC")
@@ -126,7 +143,8 @@ def main(argv: list[str] | None = None) -> None:
         target = JdbcTarget.from_env(args.jdbc_url_env, args.jdbc_user_env, args.jdbc_password_env)
     users = spark.read.parquet(args.users_parquet) if args.users_parquet else read_users(spark, target, args.users_table)
     store = ParquetTableStore(spark, args.results_root) if args.results_root else JdbcTableStore(spark, target)
-    run_batch_layer(spark, args.archive, users, store, args.history, args.hour)
+    run_batch_layer(spark, args.archive, users, store, args.history, args.hour,
+                    args.by_event_time)
 
 
 if __name__ == "__main__":

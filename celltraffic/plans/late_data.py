@@ -13,28 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.messages import VALID_FROM, parse_traffic
+from ..functions.messages import parse_traffic
 from ..operators.enrich import enrich
 from ..session import new_work_dir, use_utc
 from ..sources.topic import read_topic_files
+from ..streaming.quarantine import with_time_fault
 from ..streaming.runner import await_all, read_sink, start_to_files
-from ..streaming.windows import WATERMARK, WINDOW, enrich_stream, with_watermark
+from ..streaming.windows import WATERMARK, WINDOW, with_watermark
 
 WINDOW_SECONDS = 300
 DELAY_SECONDS = 60
-# A device clock may run this far ahead of the record's arrival.
-MAX_AHEAD = "INTERVAL 1 HOUR"
-
 
 def timed_traffic(messages: DataFrame) -> DataFrame:
-    """Decoded traffic with ``plausible``: whether its time can be true, given when it arrived.
-
-    A single time far in the future would move the watermark there, and all later messages would
-    count as late. Such rows must not reach a watermark.
-    """
+    """Decoded traffic with ``time_fault``: why a row's time must not reach a watermark, or null."""
     traffic = parse_traffic(messages.withColumnRenamed("timestamp", "arrival"), keep=["arrival"])
-    ahead = F.col("timestamp") > F.col("arrival") + F.expr(MAX_AHEAD)
-    return traffic.withColumn("plausible", ~ahead & (F.col("timestamp") >= F.lit(VALID_FROM).cast("timestamp"))).drop("arrival")
+    return with_time_fault(traffic, "arrival")
 
 
 def window_counts(df: DataFrame) -> DataFrame:
@@ -43,6 +36,11 @@ def window_counts(df: DataFrame) -> DataFrame:
             .select("antenna_id", F.col("window.start").alias("window_start"), "sum_bytes", "records"))
 
 
+def usable(traffic: DataFrame, users: DataFrame) -> DataFrame:
+    """Enriched rows whose time may reach a watermark."""
+    return enrich(traffic.where("time_fault IS NULL"), users)
+
+
 def late_data_report(spark: SparkSession, topic_path: str, users: DataFrame) -> DataFrame:
     """Per antenna and five-minute window: rows and bytes emitted by the stream vs. all rows.
 
@@ -53,13 +51,14 @@ def late_data_report(spark: SparkSession, topic_path: str, users: DataFrame) ->
     """
     use_utc(spark)
     work = new_work_dir(spark, "late_data")
-    stream = enrich_stream(timed_traffic(read_topic_files(spark, topic_path, stream=True, files_per_batch=1)).where("plausible"), users)
+    records = read_topic_files(spark, topic_path, stream=True, files_per_batch=1)
+    stream = usable(timed_traffic(records), users)
     emitted_df = window_counts(with_watermark(stream, WATERMARK))
     await_all([start_to_files(emitted_df, f"{work}/emitted", f"{work}/checkpoint")])
     emitted = read_sink(spark, f"{work}/emitted", emitted_df.schema)
 
     arrived = timed_traffic(read_topic_files(spark, topic_path)).where(F.col("timestamp").isNotNull())
-    everything = enrich(arrived.where("plausible"), users)
+    everything = usable(arrived, users)
     latest = everything.agg(F.max(F.unix_micros("timestamp")).alias("t")).first()["t"]
     final_watermark = F.lit((latest if latest is not None else 0) - DELAY_SECONDS * 1_000_000)
     all_rows = window_counts(everything)
@@ -77,7 +76,7 @@ def late_data_report(spark: SparkSession, topic_path: str, users: DataFrame) ->
                     F.coalesce("emitted_records", F.lit(0)).alias("emitted_records"), "emitted_bytes",
                     (F.col("records") - F.coalesce("emitted_records", F.lit(0))).alias("late_records"),
                     status.alias("status")))
-    quarantined = window_counts(enrich(arrived.where("NOT plausible"), users)).select(
+    quarantined = window_counts(enrich(arrived.where("time_fault IS NOT NULL"), users)).select(
         "antenna_id", "window_start", F.col("records").alias("all_records"), F.col("sum_bytes").alias("all_bytes"),
         F.lit(0).alias("emitted_records"), F.lit(None).cast("long").alias("emitted_bytes"), F.lit(0).alias("late_records"),
         F.lit("quarantined").alias("status"))

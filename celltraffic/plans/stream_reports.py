@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.messages import parse_traffic
-from ..operators.enrich import ENRICHED_COLUMNS
+from ..operators.enrich import ENRICHED_COLUMNS, enrich
 from ..operators.totals import TIME_COLUMN
 from ..schemas import ARCHIVE, METRIC, TELEMETRY_LINE
 from ..session import new_work_dir, use_utc
-from ..sinks.lake import archive_rows, clustered_by_hour
+from ..sinks.lake import archive_rows
 from ..sinks.tables import ParquetTableStore
 from ..sources.tables import DEVICE_MESSAGES, TELEMETRY_LINES, TableFolder
 from ..sources.topic import read_topic_files
@@ -30,9 +30,8 @@ from .speed_layer import METRICS_TABLE, PER_METRIC_TABLES, start_speed_layer
 
 
 def topic_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The topic table as a stream, spread over the session's default parallelism."""
-    return read_topic_files(spark, root, f"{DEVICE_MESSAGES}.parquet", stream=True, files_per_batch=files_per_batch,
-                            min_partitions=spark.sparkContext.defaultParallelism)
+    """The topic table as a stream, read in its own splits."""
+    return read_topic_files(spark, root, f"{DEVICE_MESSAGES}.parquet", stream=True, files_per_batch=files_per_batch)
 
 
 def run_to_files(spark: SparkSession, df: DataFrame, name: str, output_mode: str = "append",
@@ -63,7 +62,7 @@ def stream_enrich_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream_totals(spark: SparkSession, root: str, key: str, name: str) -> DataFrame:
     traffic, users = _decoded_and_users(spark, root)
-    totals = windows.windowed_totals(windows.enrich_stream(traffic, users), key, time_name=TIME_COLUMN[key])
+    totals = windows.windowed_totals(enrich(traffic, users), key, time_name=TIME_COLUMN[key])
     return run_to_files(spark, totals, name)
 
 
@@ -81,12 +80,12 @@ def stream_bytes_by_app(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_metrics_table(spark: SparkSession, root: str) -> DataFrame:
     traffic, users = _decoded_and_users(spark, root)
-    return run_to_files(spark, windows.metric_stream(windows.enrich_stream(traffic, users)), "stream_metrics_table")
+    return run_to_files(spark, windows.metric_stream(enrich(traffic, users)), "stream_metrics_table")
 
 
 def stream_emails_over_quota(spark: SparkSession, root: str) -> DataFrame:
     traffic, users = _decoded_and_users(spark, root)
-    return run_to_files(spark, windows.hourly_breaches(windows.enrich_stream(traffic, users)),
+    return run_to_files(spark, windows.hourly_breaches(enrich(traffic, users)),
                         "stream_emails_over_quota")
 
 
@@ -109,7 +108,7 @@ def stream_archive_sink(spark: SparkSession, root: str) -> DataFrame:
     """Every decoded record appended to the hour-partitioned archive, read back."""
     traffic, _ = _decoded_and_users(spark, root)
     work = new_work_dir(spark, "stream_archive_sink")
-    q = start_to_files(clustered_by_hour(archive_rows(traffic)), f"{work}/archive", f"{work}/checkpoint",
+    q = start_to_files(archive_rows(traffic), f"{work}/archive", f"{work}/checkpoint",
                        partition_by=["year", "month", "day", "hour"])
     await_all([q])
     return spark.read.schema(ARCHIVE).parquet(f"{work}/archive")

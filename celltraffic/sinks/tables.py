@@ -7,17 +7,20 @@ Two interchangeable stores share one interface:
   new rows to a staging table with Spark and then swaps them in with one
   DELETE + INSERT transaction, so readers never see the hour half-written.
 * :class:`ParquetTableStore` - tables as Parquet folders under a root, for
-  lakes without a database. Rows are sliced into ``_slice`` partitions (an
-  hour, or a micro-batch) and replaced by dynamic partition overwrite.
+  lakes without a database. Rows belong to slices (an hour, or a micro-batch).
+  Replacing a slice writes a new version of it and then names that version in
+  the table's commit list, so readers switch from old to new in one step.
 
 Replacement is what makes reruns idempotent: rerunning an hour, or a
 micro-batch replayed after a restart, replaces its rows instead of adding
-them a second time.
+them a second time, also where the new run has no rows.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +29,23 @@ from pyspark.sql.types import StructType
 from ..sources.jdbc import JdbcTarget
 
 SLICE = "_slice"
+VERSION = "_version"
+COMMIT_SCHEMA = f"{SLICE} string, {VERSION} string"
 
 
 def _hour_slice(time_col: str):
-    return F.date_format(F.col(time_col), "yyyyMMddHH")
+    return F.concat(F.lit("h"), F.date_format(F.col(time_col), "yyyyMMddHH"))
+
+
+def _slice_of(hour: datetime) -> str:
+    return f"h{hour:%Y%m%d%H}"
 
 
 class ParquetTableStore:
-    """Named tables as sliced Parquet folders under ``root``."""
+    """Named tables as versioned slices in Parquet folders under ``root``.
+
+    Replaced versions stay on disk, unread; a storage lifecycle rule may expire them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -45,61 +57,86 @@ class ParquetTableStore:
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{SLICE}=empty")
         return p.getFileSystem(conf).exists(p)
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table if absent; existing rows are left alone."""
         if not self.exists(name):
             # An empty slice holding one schema-only file makes the empty table readable.
+            self._commit(name, self._slices(["empty"]).withColumn(VERSION, F.lit("v0")))
             self.spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(
-                f"{self.path(name)}/{SLICE}=empty")
+                f"{self.path(name)}/{SLICE}=empty/{VERSION}=v0")
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).drop(SLICE)
+    def _slices(self, slices: list[str]) -> DataFrame:
+        names = F.array(*[F.lit(s) for s in slices]).cast("array<string>")
+        return self.spark.range(0, 1, 1, 1).select(F.explode(names).alias(SLICE))
+
+    def _commits(self, name: str) -> DataFrame:
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path(name)}/_commits")
 
-    def _write(self, df: DataFrame, name: str, slices: int | None = None, cluster: bool = True) -> None:
-        """Dynamic-overwrite the slices present in ``df``.
+    def _commit(self, name: str, versions: DataFrame) -> None:
+        """Make versions current. They become visible together, as one file."""
+        versions.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/_commits")
 
-        Slices are spread over the shuffle partitions: with many slices each lands
-        whole in one task (one file per slice); with ``slices`` known to be few,
-        each slice is split by a row hash over its share of the tasks, so a large
-        slice is still written in parallel. A retried task rewrites the same rows.
+    def read(self, name: str) -> DataFrame:
+        """The newest committed version of every slice."""
+        # The commit list is taken before the files are listed, so every version it names is found.
+        current = self._commits(name).groupBy(SLICE).agg(F.max(VERSION).alias(VERSION))
+        rows = self.spark.read.parquet(self.path(name))
+        return rows.join(current, [SLICE, VERSION], "left_semi").drop(SLICE, VERSION)
+
+    def _publish(self, df: DataFrame, name: str, slices: list[str], balance: bool = False,
+                 whole_table: bool = False) -> None:
+        """Write ``df`` as a new version of its slices and switch to it.
+
+        ``slices`` are replaced even if ``df`` has no rows for them, and with
+        ``whole_table`` so is every slice that the table has. ``balance`` groups
+        rows by slice, splitting large slices over several tasks.
         """
-        out = df
-        if cluster:
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            spread = max(1, tasks // slices) if slices else 1
-            keys = [F.col(SLICE)]
-            if spread > 1:
-                keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
-            out = df.repartition(tasks, *keys)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(SLICE).parquet(self.path(name)))
+        self.create(name, df.drop(SLICE).schema)
+        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        out = df.hint("rebalance", SLICE) if balance else df
+        (out.withColumn(VERSION, F.lit(version)).write.mode("append")
+         .partitionBy(SLICE, VERSION).parquet(self.path(name)))
+        replaced = self._slices(slices)
+        if balance:
+            written = self.spark.read.parquet(self.path(name)).where(F.col(VERSION) == version)
+            replaced = replaced.union(written.select(SLICE).distinct())
+        if whole_table:
+            replaced = replaced.union(self._commits(name).select(SLICE).distinct())
+        self._commit(name, replaced.withColumn(VERSION, F.lit(version)))
 
     def append(self, df: DataFrame, name: str) -> None:
         """Plain append: writing the same rows twice keeps both copies."""
-        tag = uuid.uuid4().hex
-        df.withColumn(SLICE, F.lit(f"a{tag}")).write.mode("append").partitionBy(SLICE).parquet(self.path(name))
+        tag = f"a{uuid.uuid4().hex}"
+        self._publish(df.withColumn(SLICE, F.lit(tag)), name, [tag])
 
-    def replace_hours(self, df: DataFrame, name: str, time_col: str, hours: int | None = None) -> None:
-        """Replace the hours present in ``df`` (by ``time_col``) with its rows.
+    def replace_hours(self, df: DataFrame, name: str, time_col: str, hours: list[datetime] | None = None) -> None:
+        """Replace the hours present in ``df`` (by ``time_col``), and all of ``hours``, with its rows."""
+        self._publish(df.withColumn(SLICE, _hour_slice(time_col)), name, [_slice_of(h) for h in hours or []],
+                      balance=True)
 
-        ``hours``, when known, is how many hours ``df`` covers; it sizes the write.
-        """
-        self._write(df.withColumn(SLICE, F.concat(F.lit("h"), _hour_slice(time_col))), name, hours)
+    def replace_run(self, df: DataFrame, name: str, time_col: str, hour: datetime) -> None:
+        """Replace all that the run for ``hour`` published, whatever times its rows have."""
+        self._publish(df.withColumn(SLICE, F.lit(_slice_of(hour))), name, [_slice_of(hour)])
+
+    def replace_all_hours(self, df: DataFrame, name: str, time_col: str) -> None:
+        """Replace the whole table with rows kept by hour, so that single hours can be replaced later."""
+        self._publish(df.withColumn(SLICE, _hour_slice(time_col)), name, [], balance=True, whole_table=True)
 
     def replace_batch(self, df: DataFrame, name: str, batch_id: int, time_col: str | None = None) -> None:
-        """Write one micro-batch's rows; a replay of the same batch id replaces them.
+        """Write one micro-batch's rows; a replay of the same batch of the same query replaces them.
 
         Each task writes its share of the batch directly (one slice, no shuffle).
         """
-        self._write(df.withColumn(SLICE, F.lit(f"b{batch_id:012d}")), name, cluster=False)
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+        tag = f"b{query}-{batch_id:012d}"
+        self._publish(df.withColumn(SLICE, F.lit(tag)), name, [tag])
 
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replace the whole table."""
-        (df.withColumn(SLICE, F.lit("all")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy(SLICE).parquet(self.path(name)))
+        self._publish(df.withColumn(SLICE, F.lit("all")), name, ["all"], whole_table=True)
 
 
 class JdbcTableStore:
@@ -120,16 +157,28 @@ class JdbcTableStore:
     def append(self, df: DataFrame, name: str) -> None:
         df.write.jdbc(self.target.url, name, mode="append", properties=self.target.properties())
 
-    def _swap_in(self, df: DataFrame, name: str, time_col: str) -> None:
+    def _swap_in(self, df: DataFrame, name: str, time_col: str, hours: list[datetime] | None = None) -> None:
         stage = f"{name}_stage_{uuid.uuid4().hex[:10]}"
         df.write.jdbc(self.target.url, stage, mode="overwrite", properties=self.target.properties())
         cols = ", ".join(quote(c) for c in df.columns)
         statements = [replace_statement(name, stage, time_col),
+                      *[clear_statement(name, time_col, h) for h in hours or []],
                       f"INSERT INTO {name} ({cols}) SELECT {cols} FROM {stage}"]
         self._transaction(statements, cleanup=[f"DROP TABLE {stage}"])
 
-    def replace_hours(self, df: DataFrame, name: str, time_col: str, hours: int | None = None) -> None:
-        self._swap_in(df, name, time_col)
+    def replace_hours(self, df: DataFrame, name: str, time_col: str, hours: list[datetime] | None = None) -> None:
+        self._swap_in(df, name, time_col, hours)
+
+    def replace_run(self, df: DataFrame, name: str, time_col: str, hour: datetime) -> None:
+        """Replace the rows at ``hour``.
+
+        The tables do not record which run wrote a row, so rows at other hours are
+        left out here; a run by event time publishes them.
+        """
+        self._swap_in(df.where(F.col(time_col) == F.lit(hour)), name, time_col, [hour])
+
+    def replace_all_hours(self, df: DataFrame, name: str, time_col: str) -> None:
+        self.overwrite(df, name)
 
     def replace_batch(self, df: DataFrame, name: str, batch_id: int, time_col: str | None = None) -> None:
         """Windows are emitted once each, so a replayed batch carries exactly the windows to replace."""
@@ -176,3 +225,8 @@ def replace_statement(table: str, stage: str, time_col: str) -> str:
     """
     col = quote(time_col)
     return f"DELETE FROM {table} WHERE {col} IN (SELECT DISTINCT {col} FROM {stage})"
+
+
+def clear_statement(table: str, time_col: str, hour: datetime) -> str:
+    """DELETE of the rows at one hour start (UTC), needed where the new run has none."""
+    return f"DELETE FROM {table} WHERE {quote(time_col)} = TIMESTAMP WITH TIME ZONE '{hour:%Y-%m-%d %H:%M:%S}+00:00'"

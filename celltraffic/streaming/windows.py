@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.activity import distinct_estimate
-from ..operators.enrich import ENRICHED_COLUMNS
 from ..operators.totals import METRIC_KEYS, SPEED_TYPES, TIME_COLUMN
-from ..operators.users import usable_users
 
 WINDOW = "5 minutes"
 WATERMARK = "1 minute"
@@ -26,15 +24,6 @@ def with_watermark(df: DataFrame, delay: str = WATERMARK) -> DataFrame:
     return df.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
 
 
-def enrich_stream(traffic: DataFrame, users: DataFrame) -> DataFrame:
-    """Stream-static inner join with the usable users.
-
-    The user side is not cached: each micro-batch re-evaluates it, so a JDBC
-    user table is re-queried and operator edits apply without a restart.
-    """
-    return traffic.join(usable_users(users), "id", "inner").select(*ENRICHED_COLUMNS)
-
-
 def windowed_totals(df: DataFrame, key: str, window: str = WINDOW, delay: str = WATERMARK,
                     time_name: str | None = None) -> DataFrame:
     """(key, sum_bytes, <time>) per key and closed window; watermark applied here."""

@@ -40,10 +40,11 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 
 def test_stream_metrics_use_one_state_operator(spark, data_dir):
     from celltraffic.functions.messages import parse_traffic
+    from celltraffic.operators.enrich import enrich
     from celltraffic.sources.tables import TableFolder
     from celltraffic.streaming import windows
     root = f"{data_dir}/sf0.001"
-    stream = windows.metric_stream(windows.enrich_stream(parse_traffic(stream_reports.topic_stream(spark, root)),
+    stream = windows.metric_stream(enrich(parse_traffic(stream_reports.topic_stream(spark, root)),
                                                          TableFolder(spark, root).users()))
     assert stream.isStreaming
     text = stream._jdf.queryExecution().logical().toString()
