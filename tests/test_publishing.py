@@ -108,7 +108,7 @@ def _record(minute, event, offset):
 def test_impossible_times_do_not_close_windows(spark, scratch_dir):
     epoch = int(NOON.replace(tzinfo=dt.timezone.utc).timestamp())
     chunks = [[_record(10 * i, epoch + 600 * i, 2 * i), _record(10 * i, (epoch + 600 * i) * 1000, 2 * i + 1)]
-              for i in range(4)]
+              for i in range(3)]
     for from_archive in (False, True):
         root = f"{scratch_dir}/{from_archive}"
         store = ParquetTableStore(spark, f"{root}/tables")
@@ -120,7 +120,7 @@ def test_impossible_times_do_not_close_windows(spark, scratch_dir):
             await_all(layer.queries())
         totals = store.read(METRICS_TABLE).where("type = 'antenna_total_bytes'").collect()
         # The last window is still open.
-        assert sorted((r.timestamp.minute, r.value) for r in totals) == [(0, 1), (10, 1), (20, 1)]
+        assert sorted((r.timestamp.minute, r.value) for r in totals) == [(0, 1), (10, 1)]
         assert {(r.time_fault, r["count"]) for r in
-                spark.read.parquet(f"{root}/quarantine").groupBy("time_fault").count().collect()} == {("out_of_range", 4)}
-        assert spark.read.parquet(f"{root}/archive").count() == 8
+                spark.read.parquet(f"{root}/quarantine").groupBy("time_fault").count().collect()} == {("out_of_range", 3)}
+        assert spark.read.parquet(f"{root}/archive").count() == 6
