@@ -65,7 +65,8 @@ class ParquetTableStore:
         if not self.exists(name):
             # An empty slice holding one schema-only file makes the empty table readable.
             self._commit(name, self._slices(["empty"]).withColumn(VERSION, F.lit("v0")))
-            self.spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(
+            columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+            self.spark.range(0, 0, 1, 1).select(*columns).write.mode("ignore").parquet(
                 f"{self.path(name)}/{SLICE}=empty/{VERSION}=v0")
 
     def _slices(self, slices: list[str]) -> DataFrame:
