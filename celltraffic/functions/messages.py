@@ -30,6 +30,10 @@ VALID_FROM = "2000-01-01 00:00:00"
 VALID_UNTIL = "2100-01-01 00:00:00"
 
 TRAFFIC_FIELDS = ["bytes", "timestamp", "app", "id", "antenna_id"]
+# The key under which some devices send the time.
+MISSPELLED_TIMESTAMP = "timestmap"
+# The same range as above for devices that send milliseconds.
+VALID_MILLIS = (946_684_800_000, 4_102_444_800_000)
 
 
 def as_text(value: str | Column) -> Column:
@@ -100,12 +104,28 @@ def _with_time_parts(df: DataFrame, keep: list[str]) -> DataFrame:
     return df.select(*keep, *cols, _int_or_null(f, k).alias("_ts_int"), _string_or_null(f, k).alias("_ts_str"))
 
 
-def _traffic_columns() -> list[Column]:
+def _repaired(df: DataFrame) -> DataFrame:
+    """Time under its misspelled key, and time and bytes sent as a string of digits, as if sent correctly."""
+    misspelled = F.col("_k_timestamp").isNull() | (F.col("_k_timestamp") == "VOID")
+    df = df.withColumn("_f_timestamp", F.when(misspelled, F.col(f"_f_{MISSPELLED_TIMESTAMP}")).otherwise(F.col("_f_timestamp")))
+    df = df.withColumn("_k_timestamp", F.schema_of_variant("_f_timestamp"))
+    names = ["timestamp", "bytes"]
+    text = {n: _string_or_null(F.col(f"_f_{n}"), F.col(f"_k_{n}")) for n in names}
+    # JSON numbers have no leading zeros.
+    number = {n: F.when(text[n].rlike(r"\A-?[0-9]+\z"), F.regexp_replace(text[n], r"\A(-?)0+(?=[0-9])", "$1")) for n in names}
+    df = df.withColumns({f"_f_{n}": F.coalesce(F.try_parse_json(number[n]), F.col(f"_f_{n}")) for n in names})
+    return df.withColumns({f"_k_{n}": F.schema_of_variant(f"_f_{n}") for n in names})
+
+
+def _traffic_columns(millis: bool = False) -> list[Column]:
     f = {n: F.col(f"_f_{n}") for n in TRAFFIC_FIELDS}
     k = {n: F.col(f"_k_{n}") for n in TRAFFIC_FIELDS}
     as_int, as_str = F.col("_ts_int"), F.col("_ts_str")
     iso = F.coalesce(as_str.rlike(ISO_WITH_ZONE), F.lit(False))
     ts = F.when(as_int.isNotNull(), _epoch_seconds(as_int)).when(iso, F.try_to_timestamp(as_str))
+    if millis:
+        sent_millis = (as_int >= VALID_MILLIS[0]) & (as_int < VALID_MILLIS[1])
+        ts = F.when(sent_millis, F.timestamp_millis(as_int)).otherwise(ts)
 
     def present(n):
         return k[n].isNotNull() & (k[n] != "VOID")
@@ -129,15 +149,20 @@ def _traffic_columns() -> list[Column]:
     ]
 
 
-def with_decoded(messages: DataFrame, value: str = "value") -> DataFrame:
+def with_decoded(messages: DataFrame, value: str = "value", repair: bool = False) -> DataFrame:
     """Messages plus a ``decoded`` struct and the ``reason`` a message is rejected (null if accepted).
 
     ``decoded`` holds timestamp, id, antenna_id, bytes, app (null when absent
     or ill-typed), ``is_object``, ``types_ok`` (every present non-null field
     has an acceptable type) and ``has_timestamp`` / ``has_id``.
+
+    With ``repair``, known device faults are put right first: the misspelled key
+    ``timestmap``, digits sent as a string, and times in milliseconds.
     """
-    df, keep = _typed_fields(messages, as_text(value), TRAFFIC_FIELDS)
-    df = _with_time_parts(df, keep).select(*keep, F.struct(*_traffic_columns()).alias("decoded"))
+    df, keep = _typed_fields(messages, as_text(value), TRAFFIC_FIELDS + ([MISSPELLED_TIMESTAMP] if repair else []))
+    if repair:
+        df = _repaired(df)
+    df = _with_time_parts(df, keep).select(*keep, F.struct(*_traffic_columns(millis=repair)).alias("decoded"))
     df = df.select(*keep, "decoded", reject_reason(F.col("decoded")).alias("reason"))
     return observed(df, "validated", F.count("reason").alias("rejected"))
 

@@ -29,12 +29,15 @@ ENRICHED_COLUMNS = TRAFFIC_COLUMNS + ["name", "email", "quota"]
 SALTS = 16
 
 
-def enrich(traffic: DataFrame, users: DataFrame) -> DataFrame:
-    """Traffic rows of known devices with their user's name, e-mail and quota (batch or stream)."""
+def enrich(traffic: DataFrame, users: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Traffic rows of known devices with their user's name, e-mail and quota (batch or stream).
+
+    ``keep`` names further columns of ``traffic`` to carry along.
+    """
     salted_users = usable_users(users).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salt = F.pmod(F.hash("timestamp", "antenna_id", "bytes", "app"), F.lit(SALTS))
     return (traffic.withColumn("_salt", salt).join(salted_users, ["id", "_salt"], "inner")
-            .select(*ENRICHED_COLUMNS))
+            .select(*ENRICHED_COLUMNS, *keep))
 
 
 def enriched_cells(traffic: DataFrame, users: DataFrame, bucket_seconds: int,

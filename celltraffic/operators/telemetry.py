@@ -39,6 +39,14 @@ def latest_state(parsed: DataFrame) -> DataFrame:
             .select("id", "metric", F.col("n.value").alias("value"), F.col("n.timestamp").alias("timestamp")))
 
 
+def hourly_readings(parsed: DataFrame) -> DataFrame:
+    """Per antenna, metric and hour: readings, their range and mean, and the last value (ties as in ``latest_state``)."""
+    newest = F.max(F.struct("timestamp", "source_file", "line_no", "value"))
+    return (complete_readings(parsed).groupBy("id", "metric", hour_start("timestamp").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+                 F.avg("value").alias("avg_value"), newest["value"].alias("last_value")))
+
+
 def status_reports(parsed: DataFrame) -> DataFrame:
     return parsed.where((F.col("metric") == "status") & F.col("timestamp").isNotNull()
                         & F.col("value").isin(-1, 0, 1))

@@ -5,21 +5,25 @@ from their Spark schemas where they are missing, leaving existing tables and
 rows alone, so it can run before every deployment. ``load_users_into`` appends
 only new, unambiguous user ids and keeps the rejected input rows, with their
 reason, in a quarantine table; loading the same input twice adds nothing.
+``merge_changes_into`` applies changes entered by operators in the same way.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from .. import schemas
-from ..operators.users import split_user_load
+from ..operators.users import merge_user_updates, split_user_changes, split_user_load
 from .batch_layer import LONG_TABLE, OVER_QUOTA_BY_EMAIL, OVER_QUOTA_BY_ID, TOTAL_TABLES
 from .speed_layer import METRICS_TABLE, PER_METRIC_TABLES
 
 USERS_TABLE = "user_metadata"
 USER_REJECTS_TABLE = "user_metadata_rejects"
+CHANGE_REJECTS_TABLE = "user_updates_rejects"
 
 # Every table of the serving store and its schema.
 TABLE_SCHEMAS = {
@@ -39,11 +43,42 @@ TABLE_SCHEMAS = {
 }
 
 
-def provision(store) -> list[str]:
+# The user table and the result tables that dashboards read, under the names they use.
+DASHBOARD_TABLES = {
+    USERS_TABLE: schemas.USERS,
+    "streamingBytesPorAntena": schemas.ANTENNA_TOTAL,
+    "streamingBytesPorUsuario": schemas.USER_TOTAL,
+    "streamingBytesPorAplicacion": schemas.APP_TOTAL,
+    "batchBytesPorAntena": schemas.ANTENNA_TOTAL,
+    "batchBytesPorUsuario": schemas.USER_TOTAL,
+    "batchBytesPorAplicacion": schemas.APP_TOTAL,
+    "batchUsersOverLimit": schemas.USER_OVER_QUOTA,
+}
+
+
+def provision(store, tables: dict[str, StructType] = TABLE_SCHEMAS) -> list[str]:
     """Create every missing table; returns the table names."""
-    for name, schema in TABLE_SCHEMAS.items():
+    for name, schema in tables.items():
         store.create(name, schema)
-    return list(TABLE_SCHEMAS)
+    return list(tables)
+
+
+def table_columns(store, names: list[str]) -> DataFrame:
+    """The columns of each table as it is in the store, in order, with the table's number of rows."""
+    def one(name: str) -> DataFrame:
+        rows = store.read(name)
+        columns = F.array(*(F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                                     F.lit(f.dataType.simpleString().upper()).alias("type"))
+                            for i, f in enumerate(rows.schema.fields, 1)))
+        return (rows.agg(F.count(F.lit(1)).alias("row_count"))
+                .select(F.lit(name).alias("table_name"), F.inline(columns), "row_count"))
+    return reduce(DataFrame.unionByName, map(one, names))
+
+
+def merge_changes_into(store, changes: DataFrame) -> None:
+    """Apply operators' changes to the store's user table; refused changes replace its table of rejects."""
+    store.overwrite(split_user_changes(changes)[1], CHANGE_REJECTS_TABLE)
+    store.overwrite(merge_user_updates(store.read(USERS_TABLE), changes), USERS_TABLE)
 
 
 def load_users_into(store, incoming: DataFrame) -> tuple[int, int]:

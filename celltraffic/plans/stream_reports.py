@@ -144,9 +144,14 @@ def _run_speed_layer(spark: SparkSession, root: str, name: str, metrics_from_arc
     use_utc(spark)
     work = new_work_dir(spark, name)
     store = ParquetTableStore(spark, f"{work}/tables")
-    layer = start_speed_layer(topic_stream(spark, root), TableFolder(spark, root).users(), store,
-                              f"{work}/archive", f"{work}/checkpoints", metrics_from_archive=metrics_from_archive)
-    await_all(layer.queries())
+    # Totals taken from the archive run beside it, and so need a trigger that goes on until both are through.
+    trigger = {"processingTime": "0 seconds"} if metrics_from_archive else None
+    layer = start_speed_layer(topic_stream(spark, root), TableFolder(spark, root).users(), store, f"{work}/archive",
+                              f"{work}/checkpoints", trigger=trigger, metrics_from_archive=metrics_from_archive)
+    if metrics_from_archive:
+        layer.finish()
+    else:
+        await_all(layer.queries())
     store.create(METRICS_TABLE, METRIC)
     return store, work
 

@@ -3,20 +3,35 @@
 Each function takes a session and the folder holding the tables (see
 ``sources.tables``) and returns the report as a DataFrame; nothing is
 collected. Enriched reports use the usable-user rule of
-``operators.users.usable_users``.
+``operators.users.usable_users``. Jobs that maintain a table write it to a store
+in the shared work folder and return it as read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from ..functions import messages
 from ..functions.timecols import with_time_partitions
 from ..operators import enrich as enrich_ops
-from ..operators import quota, totals
+from ..operators import quality, quota, totals
 from ..operators import users as user_ops
+from ..session import new_work_dir
+from ..sinks.tables import ParquetTableStore
 from ..sources.tables import TableFolder
+from . import provision
+from .batch_layer import LONG_TABLE
+
+
+def new_store(spark: SparkSession, name: str) -> ParquetTableStore:
+    """An empty table store in the shared work folder."""
+    return ParquetTableStore(spark, new_work_dir(spark, name))
+
+
+def published(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """``df`` written as ``table`` of a new store, and read back."""
+    store = new_store(spark, table)
+    store.overwrite(df, table)
+    return store.read(table)
 
 
 def enrich_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -45,8 +60,9 @@ def hourly_bytes_by_email(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_metrics_table(spark: SparkSession, root: str) -> DataFrame:
+    """The long hourly table (antenna, e-mail and app totals)."""
     t = TableFolder(spark, root)
-    return totals.hourly_metrics(t.traffic(), t.users())
+    return published(spark, totals.hourly_metrics(t.traffic(), t.users()), LONG_TABLE)
 
 
 def metric_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +133,8 @@ def read_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_users(spark: SparkSession, root: str) -> DataFrame:
-    return user_ops.validate_users(TableFolder(spark, root).users())
+    """The quarantine of user rows that cannot be used, with reasons."""
+    return published(spark, user_ops.validate_users(TableFolder(spark, root).users()), provision.USER_REJECTS_TABLE)
 
 
 def duplicate_user_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -125,18 +142,25 @@ def duplicate_user_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_users(spark: SparkSession, root: str) -> DataFrame:
-    t = TableFolder(spark, root)
-    return user_ops.load_users(t.users(), t.user_updates())
+    """The user table after new ids were loaded; refused rows are in the store's table of rejects."""
+    t, store = TableFolder(spark, root), new_store(spark, "load_users")
+    store.overwrite(t.users(), provision.USERS_TABLE)
+    provision.load_users_into(store, t.user_updates())
+    return store.read(provision.USERS_TABLE)
 
 
 def merge_user_updates(spark: SparkSession, root: str) -> DataFrame:
-    t = TableFolder(spark, root)
-    return user_ops.merge_user_updates(t.users(), t.user_updates())
+    """The user table after operators' changes; refused changes are in the store's table of rejects."""
+    t, store = TableFolder(spark, root), new_store(spark, "merge_user_updates")
+    store.overwrite(t.users(), provision.USERS_TABLE)
+    provision.merge_changes_into(store, t.user_updates())
+    return store.read(provision.USERS_TABLE)
 
 
 def user_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """The history table of user rows, rewritten as a whole."""
     t = TableFolder(spark, root)
-    return user_ops.user_history(t.users(), t.user_updates())
+    return published(spark, user_ops.user_history(t.users(), t.user_updates()), "user_history")
 
 
 def parse_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +176,5 @@ def encode_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected topic records with the first failing reason."""
-    checked = messages.with_decoded(TableFolder(spark, root).device_messages())
-    return (checked.where(F.col("reason").isNotNull())
-            .select("partition", "offset", F.col("value").cast("string").alias("raw"), "reason"))
+    """The quarantine of topic records that fail validation, with the first failing reason."""
+    return published(spark, quality.rejected_records(TableFolder(spark, root).device_messages()), "message_rejects")

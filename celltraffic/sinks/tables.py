@@ -60,14 +60,15 @@ class ParquetTableStore:
         p = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{SLICE}=empty")
         return p.getFileSystem(conf).exists(p)
 
-    def create(self, name: str, schema: StructType) -> None:
+    def create(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> None:
         """Create an empty table if absent; existing rows are left alone."""
         if not self.exists(name):
             # An empty slice holding one schema-only file makes the empty table readable.
             self._commit(name, self._slices(["empty"]).withColumn(VERSION, F.lit("v0")))
-            columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+            columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in partition_by]
+            folders = "".join(f"/{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by)
             self.spark.range(0, 0, 1, 1).select(*columns).write.mode("ignore").parquet(
-                f"{self.path(name)}/{SLICE}=empty/{VERSION}=v0")
+                f"{self.path(name)}/{SLICE}=empty/{VERSION}=v0{folders}")
 
     def _slices(self, slices: list[str]) -> DataFrame:
         names = F.array(*[F.lit(s) for s in slices]).cast("array<string>")
@@ -88,19 +89,22 @@ class ParquetTableStore:
         return rows.join(current, [SLICE, VERSION], "left_semi").drop(SLICE, VERSION)
 
     def _publish(self, df: DataFrame, name: str, slices: list[str], balance: bool = False,
-                 whole_table: bool = False) -> None:
+                 whole_table: bool = False, partition_by: tuple[str, ...] = (), also: DataFrame | None = None) -> None:
         """Write ``df`` as a new version of its slices and switch to it.
 
-        ``slices`` are replaced even if ``df`` has no rows for them, and with
-        ``whole_table`` so is every slice that the table has. ``balance`` groups
-        rows by slice, splitting large slices over several tasks.
+        ``slices`` are replaced even if ``df`` has no rows for them; so are those that ``also``
+        lists, and with ``whole_table`` every slice that the table has. ``balance`` groups
+        rows by slice, splitting large slices over several tasks. ``partition_by`` adds folders
+        below a slice.
         """
-        self.create(name, df.drop(SLICE).schema)
+        self.create(name, df.drop(SLICE).schema, partition_by)
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        out = df.hint("rebalance", SLICE) if balance else df
+        out = df.hint("rebalance", SLICE, *partition_by) if balance or partition_by else df
         (out.withColumn(VERSION, F.lit(version)).write.mode("append")
-         .partitionBy(SLICE, VERSION).parquet(self.path(name)))
+         .partitionBy(SLICE, VERSION, *partition_by).parquet(self.path(name)))
         replaced = self._slices(slices)
+        if also is not None:
+            replaced = replaced.union(also.select(SLICE).distinct())
         if balance:
             written = self.spark.read.parquet(self.path(name)).where(F.col(VERSION) == version)
             replaced = replaced.union(written.select(SLICE).distinct())
@@ -135,9 +139,15 @@ class ParquetTableStore:
         tag = f"b{query}-{batch_id:012d}"
         self._publish(df.withColumn(SLICE, F.lit(tag)), name, [tag])
 
-    def overwrite(self, df: DataFrame, name: str) -> None:
-        """Replace the whole table."""
-        self._publish(df.withColumn(SLICE, F.lit("all")), name, ["all"], whole_table=True)
+    def overwrite(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
+        """Replace the whole table, if wanted in folders of the columns ``partition_by``."""
+        self._publish(df.withColumn(SLICE, F.lit("all")), name, ["all"], whole_table=True, partition_by=partition_by)
+
+    def replace_files(self, df: DataFrame, name: str, file_col: str, files: DataFrame,
+                      partition_by: tuple[str, ...] = ()) -> None:
+        """Replace what input files left in the table: all of ``files``, also those without rows in ``df``."""
+        tag = F.concat(F.lit("f"), F.md5(F.coalesce(F.col(file_col), F.lit(""))))
+        self._publish(df.withColumn(SLICE, tag), name, [], partition_by=partition_by, also=files.select(tag.alias(SLICE)))
 
 
 class JdbcTableStore:

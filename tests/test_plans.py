@@ -4,15 +4,27 @@ from __future__ import annotations
 
 import pytest
 
+from celltraffic.operators.quality import rejected_records
+from celltraffic.operators.totals import hourly_metrics
 from celltraffic.plans import activity_reports, feed_reports, stream_reports, traffic_reports
+from celltraffic.sources.tables import TableFolder
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rejects(spark, root):
+    return rejected_records(TableFolder(spark, root).device_messages())
+
+
+def hourly_totals(spark, root):
+    tables = TableFolder(spark, root)
+    return hourly_metrics(tables.traffic(), tables.users())
+
+
 @pytest.mark.parametrize("job", [
-    traffic_reports.parse_traffic, traffic_reports.reject_messages, traffic_reports.hourly_metrics_table,
+    traffic_reports.parse_traffic, rejects, hourly_totals,
     traffic_reports.users_over_quota, traffic_reports.hourly_bytes_rollup, activity_reports.device_sessions,
     activity_reports.antenna_handover_counts, activity_reports.top_devices_daily, feed_reports.parse_telemetry,
     feed_reports.telemetry_quality_report,
@@ -41,7 +53,6 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_stream_metrics_use_one_state_operator(spark, data_dir):
     from celltraffic.functions.messages import parse_traffic
     from celltraffic.operators.enrich import enrich
-    from celltraffic.sources.tables import TableFolder
     from celltraffic.streaming import windows
     root = f"{data_dir}/sf0.001"
     stream = windows.metric_stream(enrich(parse_traffic(stream_reports.topic_stream(spark, root)),
