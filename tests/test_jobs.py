@@ -72,7 +72,7 @@ def test_feed_files_replace_their_own_rows(spark, store):
 def test_archive_rebuild_repairs_known_faults(spark, store):
     def without(name, **fields):
         return json.dumps({k: v for k, v in json.loads(message(**fields)).items() if k != name})
-    good = [message(), message(bytes=" 1".strip()), message(bytes="-007"), message(timestamp=str(EPOCH)),
+    good = [message(), message(bytes="1"), message(bytes="-007"), message(timestamp=str(EPOCH)),
             message(timestamp=EPOCH * 1000 + 250), without("timestamp", timestmap=EPOCH), message(timestamp=None, timestmap=str(EPOCH))]
     bad = {message(bytes=1.5): "malformed", message(bytes="1 "): "malformed", message(bytes="1\n"): "malformed",
            message(timestamp="soon"): "malformed", without("timestamp"): "missing_timestamp", without("id"): "missing_id",
