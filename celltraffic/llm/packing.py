@@ -32,6 +32,9 @@ CAPACITY = 4096
 END_ID = 1
 # Distinct words whose token ids a task remembers.
 _REMEMBERED = 1_000_000
+# Words are encoded in lines of so many, with a separator after each: one call costs more than a word.
+_WORDS_PER_LINE = 64
+_SEPARATOR = "\x01"
 # Pieces that are numbered together in one task.
 _PIECES_PER_SLICE = 200_000
 
@@ -47,6 +50,7 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
+        self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -54,14 +58,29 @@ class WordTokenizer:
         self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._ids = np.zeros(0, "<u4")
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and the number of ids of each."""
+        if len(self._separator) == 1:
+            lines = [f" {_SEPARATOR} ".join([*words[i:i + _WORDS_PER_LINE], ""]) for i in range(0, len(words), _WORDS_PER_LINE)]
+            ids, _ = self._encode_lines(lines)
+            ends = np.flatnonzero(ids == self._separator[0])
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        # Some word has the separator in it.
+        return self._encode_lines(words)
+
+    def _encode_lines(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter(chain.from_iterable(encoded), "<u4", sizes.sum()), sizes
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids, sizes = self._encode_words(words)
         at = np.searchsorted(self._words, hashes)
         self._starts = np.insert(self._starts, at, len(self._ids) + np.cumsum(sizes) - sizes)
         self._sizes = np.insert(self._sizes, at, sizes)
         self._words = np.insert(self._words, at, hashes)
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), "<u4", sizes.sum()))
+        self._ids = np.append(self._ids, ids)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
         hashes, offsets, starts = hash_words(data, bounds)

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from celltraffic.llm.decontamination import contamination, drop_contaminated
@@ -15,12 +16,13 @@ from celltraffic.llm.html_extraction import PageModel, extract_main_text, parse
 from celltraffic.llm.interpolated_lm import language_model_scores
 from celltraffic.llm.license_scan import scan_licences
 from celltraffic.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from celltraffic.llm.packing import pack, plan
+from celltraffic.llm.packing import WordTokenizer, pack, plan
 from celltraffic.llm.page_examples import labelled_pages
 from celltraffic.llm.quality_classifier import drop_low_quality, quality_scores, train
 from celltraffic.llm.quality_rules import apply_quality_rules
 from celltraffic.llm.quote_threads import reply_threads
 from celltraffic.llm.surrogates import replace_personal_data
+from celltraffic.llm.words import text_bytes
 
 WORDS = "river bridge boat water town people engineer flood market harbour storm winter morning letter garden school".split()
 SCHEMA = "doc_id long, text string, a string, b string, key string, _id long, _dropped_id long"
@@ -114,6 +116,19 @@ def test_packing_is_gapless_and_tight(spark, texts):
     assert len(sequences) <= 1.1 * sum(lengths.values()) / 300 + 1
 
 
+@pytest.mark.parametrize("odd", ["", " \x01 a\x01b \x01", " <|endoftext|>x \u0301e e\u0301 'S don't"])
+def test_words_encode_as_their_text_does(odd):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+    path = os.path.join(folder, "word_bpe_49k.json")
+    texts = [" ".join(f"Word{i}, über-{i}!" for i in range(200)) + odd, "", odd, "Word7, end"]
+    found = WordTokenizer(path).encode(*text_bytes(pa.array(texts)))
+    whole = Tokenizer.from_file(path)
+    assert [ids.tolist() for ids in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_plan_places_every_piece_once(seed):
     r = random.Random(seed)
