@@ -224,6 +224,19 @@ def test_licences_are_found_however_lines_break(spark):
     assert found == {1: [("MIT", 1)], 2: [("MIT", 1)], 3: [], 4: [], 5: [], 6: [("MIT", 0)]}
 
 
+def test_licences_are_found_inside_other_text(spark):
+    from celltraffic.llm.license_scan import standard_templates
+    known = standard_templates()
+    mit, apache = (max((t for n, t in known if n == name), key=len) for name in ("MIT", "Apache-2.0"))
+    prose = "\n".join(["The end of the road in the hills led to the harbour and the boats of the town."] * 30)
+    docs = frame(spark, {1: f"{prose}\n{mit}\n{prose}", 2: "Copyright 2020 Acme. All rights reserved. Call us.", 3: prose,
+                         4: f"{prose} {apache} {prose}", 5: f"{mit} {mit}\nReleased under the MIT License."})
+    found = {r.doc_id: [(m.licence, m.first_line) for m in r.matches] for r in scan_licences(docs).collect()}
+    second = mit.count("\n")
+    assert found == {1: [("MIT", 30)], 2: [("LicenseRef-All-Rights-Reserved", 0)], 3: [], 4: [("Apache-2.0", found[4][0][1])],
+                     5: [("MIT", 0), ("MIT", second), ("MIT", 2 * second + 1)]}
+
+
 def test_threads_follow_quotes(spark):
     # Made-up mail.
     rows = [(1, 0, "Hello all.\nIs the bridge open?"), (1, 1, "Ann wrote:\n> Is the bridge open?\nYes, since noon."),
