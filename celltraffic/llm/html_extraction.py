@@ -49,11 +49,16 @@ class Node:
     def features(self) -> list[str]:
         size = "none" if not self.length else str(min(int(math.log2(self.length)) // 2, 4))
         links = "-" if not self.length else str(min(3, 4 * self.linked // self.length))
-        return [f"tag {self.tag}", f"text {size} {links}", *(f"word {w}" for w in self.words)]
+        # Every page has these; what tells them apart is whether text lies directly in them.
+        tag = f"{self.tag} {'text' if self.length else 'none'}" if self.tag in ("page", "html", "body") else self.tag
+        return [f"tag {tag}", f"text {size} {links}", *(f"word {w}" for w in self.words)]
 
 
-def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
-    """The page's block elements, parents first, and its blocks of text with the element each lies in."""
+def parse(page: str, labelled: bool = True) -> tuple[list[Node], list[tuple[int, str]]]:
+    """The page's block elements, parents first, and its blocks of text with the element each lies in.
+
+    Labels are read from ``labelled`` pages only. There, text outside all elements is main text.
+    """
     nodes = [Node("page", -1, [], 0)]
     stack, blocks, parts, links = [0], [], [], 0
 
@@ -96,12 +101,15 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 del stack[depth:]
                 break
         found = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)}
-        label = int(found.pop("data-main", nodes[stack[-1]].label))
+        label = found.pop("data-main", None)
+        label = int(label) if labelled and label is not None else nodes[stack[-1]].label
         words = sorted({w for v in found.values() for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())})
         nodes.append(Node(tag, stack[-1], words, label))
         if tag not in VOID:
             stack.append(len(nodes) - 1)
     end_block()
+    if labelled and nodes[0].length:
+        nodes[0].label = 1
     return nodes, blocks
 
 
@@ -124,8 +132,7 @@ class PageModel:
     def marginals(self, nodes: list[Node]) -> list[float]:
         """The probability that each node belongs to the main text."""
         pair = self.pair
-        # The page itself is never main text.
-        own = [[0.0, sum(self.evidence.get(f, 0.0) for f in n.features()) if n.parent >= 0 else -50.0] for n in nodes]
+        own = [[0.0, sum(self.evidence.get(f, 0.0) for f in n.features())] for n in nodes]
         up = [[0.0, 0.0] for _ in nodes]
         for i in range(len(nodes) - 1, 0, -1):
             above = own[nodes[i].parent]
@@ -141,7 +148,7 @@ class PageModel:
 
     def extract(self, page: str) -> str:
         """Blocks of main text in page order, one on each line."""
-        nodes, blocks = parse(page)
+        nodes, blocks = parse(page, labelled=False)
         chances = self.marginals(nodes)
         return "\n".join(text for node, text in blocks if chances[node] >= 0.5)
 

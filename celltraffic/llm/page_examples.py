@@ -68,11 +68,23 @@ def _article(r: random.Random, kind: tuple[str, str | None]) -> str:
     return _element(*kind, 1, "".join(parts))
 
 
+def _bare_page(r: random.Random) -> str:
+    """An article without an element of its own: directly in the body, or in a page without one."""
+    lines = r.choice(["<br>", "<br><br>\n", "\n"]).join(_sentence(r, r.randint(3, 90)) for _ in range(r.randint(1, 9)))
+    before, after = ("".join(_furniture(r, f) for f in r.sample(FURNITURE, r.randint(0, 2))) for _ in range(2))
+    heading = _element("h1", None, 1, _sentence(r, 5)) if r.random() < 0.5 else ""
+    inside = f"{before}{heading}{lines}{after}"
+    return r.choices([f'<html><body data-main="1">{inside}</body></html>', inside, lines], [3, 1, 1])[0]
+
+
 def labelled_pages(n: int = 400, seed: int = 3) -> list[str]:
     """``n`` pages that cover all kinds of articles and furniture."""
     r = random.Random(seed)
     pages = []
     for i in range(n):
+        if i % 9 == 8:
+            pages.append(_bare_page(r))
+            continue
         before, after = (r.sample(FURNITURE, r.randint(0, 4)) for _ in range(2))
         before.append(FURNITURE[i % len(FURNITURE)])
         inside = "".join(_furniture(r, f) for f in before) + _article(r, ARTICLES[i % len(ARTICLES)]) + "".join(_furniture(r, f) for f in after)
