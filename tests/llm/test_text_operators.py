@@ -249,6 +249,16 @@ def test_threads_follow_quotes(spark):
         (1, 2): (1, 2, 4, "Thanks!"), (2, 0): (None, 0, 1, ""), (None, 1): (None, None, None, "alone")}
 
 
+def test_main_text_without_an_element_of_its_own():
+    model = PageModel(labelled_pages())
+    lines = ["The harbour was full of boats that had come in before the storm.", "Nobody left until the morning, when the wind fell."]
+    text = " ".join(lines)
+    assert model.extract(f"<html><body><ul class=menu><li><a href=x>Home</a></ul>{'<br>'.join(lines)}</body></html>") == text
+    assert model.extract("\n".join(lines)) == model.extract("<br>".join(lines)) == text
+    for value in ("home", "", "0"):
+        assert model.extract(f'<html><body><article data-main="{value}"><p>{text}</p></article></body></html>') == text
+
+
 def test_main_text_of_unseen_pages(spark):
     model, right, blocks = PageModel(labelled_pages()), 0, 0
     for page in labelled_pages(100, seed=77):
