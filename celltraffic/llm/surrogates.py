@@ -2,7 +2,8 @@
 
 The same person, address or number gets the same surrogate everywhere (for one key), and different
 ones stay different. A surrogate keeps the format: digits stay digits, letters stay letters of the same
-case, separators stay where they are. Names keep gender and script.
+case, separators stay where they are. Names keep gender and script. Where so many entities share a format
+that it runs out of surrogates, further ones get longer.
 
 Surrogates come from a keyed hash, so documents need no shared table. Only where a surrogate equals
 another one, or a real entity of the corpus, is the later entity hashed anew; those few exceptions are
@@ -37,6 +38,9 @@ SYLLABLES = {"latin": ["ba", "cor", "del", "fen", "gar", "hol", "jas", "ken", "l
              "cyrillic": ["ба", "вол", "гор", "ден", "жар", "зим", "кал", "лин", "мор", "нов", "пет", "рос", "сол", "тар", "фед", "чер"]}
 ENDINGS = {("latin", "f"): "", ("latin", "m"): "", ("cyrillic", "f"): "ова", ("cyrillic", "m"): "ов"}
 
+# Attempts at a surrogate of the original's length, before it grows by a digit with each further one.
+SAME_LENGTH_ATTEMPTS = 4
+
 _ANY_NAME = "|".join(n for names in FIRST_NAMES.values() for n in names)
 _ANY_TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 _CAPITALISED = r"\p{Lu}\p{Ll}+(?:[-']\p{Lu}\p{Ll}+)?"
@@ -77,15 +81,23 @@ def _pick(values: list[str], seed: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), (F.pmod(seed, F.lit(len(values))) + 1).cast("int"))
 
 
-def _name(found: Column, who: Column, seed: Column) -> Column:
-    """A name of the same gender and script, with the title and as many parts as the original."""
+def _name(found: Column, who: Column, digits: Column, attempt: Column) -> Column:
+    """A name of the same gender and script, with the title and as many parts as the original.
+
+    The surname has a syllable more with each attempt.
+    """
+    seed = F.conv(F.substring(digits, 1, 12), 16, 10).cast("long")
     title = F.regexp_extract(found, rf"^(?:{_ANY_TITLE})\.? ", 0)
     first = F.regexp_extract(who, r"^\S+(?= )", 0)
     women = [n for (_, gender), names in FIRST_NAMES.items() if gender == "f" for n in names]
     female = F.when(title != "", F.regexp_replace(title, r"\.? $", "").isin(TITLES["f"])).otherwise(first.isin(women))
 
+    def more(script: str) -> Column:
+        return F.when(attempt > 0, F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(attempt, F.lit(1))), lambda i: _pick(
+            SYLLABLES[script], F.conv(F.substring(digits, 13 + i % 52, F.lit(1)), 16, 10).cast("int"))), "")).otherwise("")
+
     def full(script: str, gender: str) -> Column:
-        last = F.concat(*(_pick(SYLLABLES[script], F.shiftright(seed, 4 * i)) for i in range(4)), F.lit(ENDINGS[script, gender]))
+        last = F.concat(*(_pick(SYLLABLES[script], F.shiftright(seed, 4 * i)) for i in range(4)), more(script), F.lit(ENDINGS[script, gender]))
         given = F.when(first != "", F.concat(_pick(FIRST_NAMES[script, gender], F.shiftright(seed, 24)), F.lit(" "))).otherwise("")
         return F.concat(title, given, F.initcap(last))
 
@@ -120,12 +132,21 @@ def surrogate(found: Column, kind: Column, key: str, attempt: Column) -> Column:
     who = identity(found, kind)
     # The owner's key goes in front and behind, so that the hash cannot be continued without it.
     return let(F.sha2(F.concat_ws("|", F.lit(key), who, attempt.cast("string"), F.lit(key)), 256), lambda digits: (
-        F.when(kind == "secret", F.when(found.rlike("^[0-9a-f]+$"), F.substring(F.repeat(digits, 8), F.lit(1), F.length(found)))
-               .otherwise(_same_format(found, digits)))
-        .when(kind == "ip", F.concat_ws(".", *(
-            (F.conv(F.substring(digits, 1 + 4 * i, 4), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4))))
-        .when(kind == "name", _name(found, _without_title(found), F.conv(F.substring(digits, 1, 12), 16, 10).cast("long")))
-        .otherwise(_same_format(found, digits))))
+        F.when(kind == "name", _name(found, _without_title(found), digits, attempt))
+        .otherwise(_longer(_same_length(found, kind, digits), kind, digits, attempt))))
+
+
+def _same_length(found: Column, kind: Column, digits: Column) -> Column:
+    return (F.when((kind == "secret") & found.rlike("^[0-9a-f]+$"), F.substring(F.repeat(digits, 8), F.lit(1), F.length(found)))
+            .when(kind == "ip", F.concat_ws(".", *(
+                (F.conv(F.substring(digits, 1 + 4 * i, 4), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4))))
+            .otherwise(_same_format(found, digits)))
+
+
+def _longer(new: Column, kind: Column, digits: Column, attempt: Column) -> Column:
+    """``new`` with further digits if too many attempts failed; in front of an address, else behind."""
+    extra = F.translate(F.substring(F.reverse(digits), F.lit(1), F.greatest(attempt - SAME_LENGTH_ATTEMPTS + 1, F.lit(0))), "abcdef", "012345")
+    return F.when(kind == "email", F.concat(extra, new)).otherwise(F.concat(new, extra))
 
 
 def _exceptions(entities: DataFrame, key: str) -> DataFrame:

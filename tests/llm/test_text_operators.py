@@ -214,6 +214,15 @@ def test_surrogates_keep_format_identity_and_difference(spark):
         assert old not in new
 
 
+def test_surrogates_do_not_run_out(spark, monkeypatch):
+    from celltraffic.llm import surrogates
+    # Two syllables make 16 surnames, as four make 65,536. All personal data here is made up for the test.
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba", "cor"])
+    names = [f"Mr {a}{b}{c}" for a in "KLMN" for b in "aeiou" for c in ("rt", "st")]
+    rows = replace_personal_data(frame(spark, dict(enumerate(names))), "secret").collect()
+    assert len({r.text for r in rows}) == len(names) and not {r.text for r in rows} & set(names)
+
+
 def test_licences_are_found_however_lines_break(spark):
     from celltraffic.llm.license_scan import standard_templates
     mit = max((t for n, t in standard_templates() if n == "MIT"), key=len)
