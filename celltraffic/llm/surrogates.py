@@ -40,6 +40,9 @@ ENDINGS = {("latin", "f"): "", ("latin", "m"): "", ("cyrillic", "f"): "ова",
 
 # Attempts at a surrogate of the original's length, before it grows by a digit with each further one.
 SAME_LENGTH_ATTEMPTS = 4
+# Country codes of phone numbers: those of one and two digits, and all others of three. Separators may stand between.
+_GAP = r"[ .()-]*"
+COUNTRY_CODE = rf"^\+(?:[17]|2{_GAP}[07]|3{_GAP}[0-469]|4{_GAP}[013-9]|5{_GAP}[1-8]|6{_GAP}[0-6]|8{_GAP}[1246]|9{_GAP}[0-58]|\d{_GAP}\d{_GAP}\d)"
 
 _ANY_NAME = "|".join(n for names in FIRST_NAMES.values() for n in names)
 _ANY_TITLE = "|".join(t for titles in TITLES.values() for t in titles)
@@ -72,7 +75,7 @@ def _without_title(name: Column) -> Column:
 
 def identity(found: Column, kind: Column) -> Column:
     """What all spellings of an entity have in common: digits without separators, addresses without case."""
-    return F.concat_ws(":", kind, F.when(kind.isin("card", "phone"), F.regexp_replace(found, r"\D", ""))
+    return F.concat_ws(":", kind, F.when(kind.isin("card", "phone"), F.regexp_replace(found, r"[^\d+]", ""))
                        .when(kind == "iban", F.replace(found, F.lit(" "), F.lit("")))
                        .when(kind == "name", _without_title(found)).otherwise(F.lower(found)))
 
@@ -111,7 +114,7 @@ def _same_format(found: Column, digits: Column) -> Column:
 
     The first new digit is never 0. Country codes of phone numbers and top-level domains stay as they are.
     """
-    code = F.regexp_extract(found, r"^\+\d{1,3}(?!\d)", 0)
+    code = F.regexp_extract(found, COUNTRY_CODE, 0)
     kept = F.length(F.regexp_extract(found, r"(?<=@).*(\.[^.]+)$", 1))
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"))
 

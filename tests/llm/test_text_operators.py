@@ -223,6 +223,15 @@ def test_surrogates_do_not_run_out(spark, monkeypatch):
     assert len({r.text for r in rows}) == len(names) and not {r.text for r in rows} & set(names)
 
 
+def test_spellings_of_a_phone_number_share_a_surrogate(spark):
+    # All numbers here are made up for the test.
+    spellings = ["+1 (203) 555-0147", "+12035550147", "+1 203 555 0147", "+44 20 7946 0958", "+442079460958"]
+    rows = replace_personal_data(frame(spark, dict(enumerate(spellings))), "secret").collect()
+    new = {r.doc_id: re.sub(r"[^\d+]", "", r.text) for r in rows}
+    assert new[0] == new[1] == new[2] != spellings[1] and new[0].startswith("+1")
+    assert new[3] == new[4] != spellings[4] and new[3].startswith("+44")
+
+
 def test_licences_are_found_however_lines_break(spark):
     from celltraffic.llm.license_scan import standard_templates
     mit = max((t for n, t in standard_templates() if n == "MIT"), key=len)
