@@ -267,6 +267,17 @@ def test_threads_follow_quotes(spark):
         (1, 2): (1, 2, 4, "Thanks!"), (2, 0): (None, 0, 1, ""), (None, 1): (None, None, None, "alone")}
 
 
+def test_messages_with_one_id_are_all_kept(spark):
+    # Made-up mail.
+    rows = [(1, 0, "Is the bridge open?"), (1, 1, "> Is the bridge open?\nYes."), (1, 1, "> Is the bridge open?\nNo."),
+            (1, 1, "> Is the bridge open?\nNo."), (1, 2, "> No.\nWhy?")]
+    found = reply_threads(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
+    assert sorted((r.id, r.text, r.reply_to, r.thread, r.depth) for r in found) == [
+        (0, "Is the bridge open?", None, 0, 0), (1, "No.", 0, 0, 1), (1, "Yes.", 0, 0, 1), (2, "Why?", 1, 0, 2)]
+    assert sorted(r.position for r in found) == [1, 2, 3, 4]
+    assert next(r.reply_to_hash for r in found if r.id == 2) == next(r.text_hash for r in found if r.text == "No.")
+
+
 def test_main_text_without_an_element_of_its_own():
     model = PageModel(labelled_pages())
     lines = ["The harbour was full of boats that had come in before the storm.", "Nobody left until the morning, when the wind fell."]
