@@ -48,7 +48,8 @@ def reply_threads(messages: DataFrame, group_col: str = "conv_id", id_col: str =
     Returns for each message ``group, id, reply_to, thread, depth, position, text``: the message that
     most of its first-level quotes come from (null if none is known), the first message of the thread,
     the number of replies between them, the place in the thread (answers after what they answer), and
-    the text without quotes. Only messages of the same group are linked, and only to smaller ids, so
+    the text without quotes. Where no first-level quote has a known source, as after an empty message, the
+    lowest level that has one counts. Only messages of the same group are linked, and only to smaller ids, so
     there are no circles. A line found in several messages belongs to the first. Rows with a null group or id
     come back on their own, with no thread. Repeated rows of a message count once. A null text is empty.
 
@@ -60,7 +61,7 @@ def reply_threads(messages: DataFrame, group_col: str = "conv_id", id_col: str =
         "key", F.struct("id", "text_hash"))
     lines = known.select("group", "key", F.explode("lines").alias("line")).select("group", "key", "line.*")
     source = lines.where("level = 0").groupBy("group", "hash").agg(F.min("key").alias("source"))
-    quoted = lines.where("level = 1").join(source, ["group", "hash"]).where("source.id < key.id")
+    quoted = lines.where("level > 0").join(source, ["group", "hash"]).where("source.id < key.id")
     votes = quoted.groupBy("group", "key", "level", "source").agg(F.count("*").alias("n"))
     parents = votes.groupBy("group", "key").agg(F.max_by("source", F.struct(-F.col("level"), "n", "source")).alias("reply_to"))
     # Follow the links: each round doubles the distance between a message and the ancestor it knows.

@@ -278,6 +278,14 @@ def test_messages_with_one_id_are_all_kept(spark):
     assert next(r.reply_to_hash for r in found if r.id == 2) == next(r.text_hash for r in found if r.text == "No.")
 
 
+def test_threads_go_on_after_empty_messages(spark):
+    # Made-up mail.
+    rows = [(1, 0, "Is the bridge open?"), (1, 1, "> Is the bridge open?\n"), (1, 2, "> > Is the bridge open?\n> \nAnyone?"),
+            (1, 3, "> > ...\n> Anyone?\nYes.")]
+    found = reply_threads(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
+    assert sorted((r.id, r.reply_to or 0, r.thread, r.depth) for r in found) == [(0, 0, 0, 0), (1, 0, 0, 1), (2, 0, 0, 1), (3, 2, 0, 2)]
+
+
 def test_main_text_without_an_element_of_its_own():
     model = PageModel(labelled_pages())
     lines = ["The harbour was full of boats that had come in before the storm.", "Nobody left until the morning, when the wind fell."]
