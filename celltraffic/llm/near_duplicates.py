@@ -218,7 +218,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          min_percent: int = MIN_PERCENT) -> DataFrame:
-    """``docs`` with one document of each group (the smallest id); all columns stay, rows without an id too."""
-    gone = near_duplicates(docs, id_col, text_col, min_percent=min_percent).where("not kept").select(
-        F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(gone, docs[id_col].cast("long") == gone["_dropped_id"], "left_anti")
+    """``docs`` with one row of each group (the smallest id); all columns stay, rows without an id too.
+
+    Ids may repeat. Of rows with equal id and text one stays; different texts under one id are documents
+    of their own.
+    """
+    number = F.col(id_col).cast("long")
+    key = F.when(number.isNotNull(), F.xxhash64(number, F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), F.col(text_col).alias("text")), min_percent=min_percent)
+    rows = docs.select(key.alias("key"), number.alias("id")).dropna().groupBy("key").agg(
+        F.min("id").alias("id"), F.count("*").alias("n"))
+    members = saved(groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(rows, "key"), "members")
+    kept = saved(members.groupBy("component_id").agg(F.min(F.struct("id", "key", "n")).alias("first")).select("first.*"), "kept")
+    repeated = kept.where("n > 1").select("key")
+    gone = members.join(kept, "key", "left_anti").select("key").unionByName(repeated)
+    once = docs.join(gone, key == gone["key"], "left_anti")
+    # Only rows that repeat are compared whole.
+    first = docs.select(key.alias("key"), F.struct("*").alias("row")).join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return once.unionByName(first.select("row.*"))

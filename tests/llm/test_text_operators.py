@@ -72,6 +72,15 @@ def test_near_duplicates_equal_all_pairs(spark, texts, percent):
     assert kept == {i for i in sets if root[i] == i} | {None}
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark, texts):
+    other = f"{texts[10]} end"
+    docs = frame(spark, [(1, texts[10]), (1, texts[10]), (1, other), (1, texts[11]), (2, texts[10]), (3, ""), (3, None), (None, "x"), (None, "x")])
+    rows = [(r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(i or 0 for i, _ in rows) == [0, 0, 1, 1, 3]
+    kept = {t for i, t in rows if i == 1}
+    assert texts[11] in kept and kept & {texts[10], other}
+
+
 def test_contamination_equals_a_search_word_by_word(spark, texts):
     r = random.Random(6)
     items = {i: " ".join(texts[10 + i].split()[5:5 + n]) for i, n in enumerate([12, 10, 25, 3, 1])} | {
