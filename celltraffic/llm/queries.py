@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .byte_bpe import decode_ids, encode_texts
 from .decontamination import contamination
 from .html_extraction import extract_main_text
 from .interpolated_lm import language_model_scores
@@ -18,6 +19,7 @@ from .packing import pack
 from .quality_classifier import quality_scores, train
 from .quality_rules import apply_quality_rules
 from .surrogates import replace_personal_data
+from .token_alignment import align_tokens, with_link_counts
 
 
 def id_remainder(divisor: int) -> Column:
@@ -79,3 +81,18 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """The log probability of every document under a language model trained on nine tenths of them."""
     return language_model_scores(read_table(spark, root, "documents"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's byte-level tokens, and a digest of the text that they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    decoded = decode_ids(encode_texts(read_table(spark, root, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how common their links are in all of them."""
+    aligned = align_tokens(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
