@@ -4,10 +4,11 @@ A text is split into pieces by a pattern, and the bytes of each piece are merged
 of tokens with the lowest rank first, the leftmost of equals. Merges wait in a queue with a bucket of
 positions for each rank. Two levels of bitmaps say which buckets are filled, so the next rank is their first
 set bit. Tokens are a linked list over the bytes. A merge outdates the pairs beside it; their entries stay in
-the queue and are skipped when they come up. So a piece of n bytes takes about n steps, also if it is a
-megabyte without a space.
+the queue and are skipped when they come up. So n bytes take about n steps, also if they are a megabyte
+without a space. For the same reason all new pieces of a batch go through one queue, one behind the other:
+nothing merges across their edges, so each piece sees its own merges in its own order.
 
-Tasks remember the ids of short pieces, as most pieces of a text are common words.
+Tasks remember the ids of pieces, as most pieces of a text are common words.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
-from heapq import heappop, heappush
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,111 +30,139 @@ from .work import id_and_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Ranks under one bit of the upper bitmap.
 _RANKS_PER_GROUP = 256
-# Pieces that a task remembers, and the longest of them in characters.
-_REMEMBERED, _REMEMBERED_LENGTH = 400_000, 40
+# Bytes of pieces that a task remembers.
+_REMEMBERED_BYTES = 4 << 20
 # Pieces of one text that are held at once.
-_PIECES_AT_ONCE = 100_000
+_PIECES_AT_ONCE = 200_000
 
 
 class RankQueue:
-    """Positions in buckets by rank; takes the lowest rank first, and its leftmost position."""
+    """Positions in buckets by rank; the lowest rank comes first."""
 
     def __init__(self):
-        self._positions: dict[int, list[int]] = {}
+        self._buckets: dict[int, list[int]] = {}
         self._ranks: dict[int, int] = {}
         self._groups = 0
 
     def __bool__(self) -> bool:
         return self._groups != 0
 
-    def push(self, rank: int, position: int) -> None:
-        if rank in self._positions:
-            heappush(self._positions[rank], position)
+    def push(self, rank: int, positions: list[int]) -> None:
+        if rank in self._buckets:
+            self._buckets[rank] += positions
             return
-        self._positions[rank] = [position]
+        self._buckets[rank] = positions
         group, bit = divmod(rank, _RANKS_PER_GROUP)
         self._ranks[group] = self._ranks.get(group, 0) | 1 << bit
         self._groups |= 1 << group
 
-    def pop(self) -> tuple[int, int]:
+    def pop(self) -> tuple[int, list[int]]:
+        """The lowest rank and all its positions from left to right."""
         group = (self._groups & -self._groups).bit_length() - 1
         ranks = self._ranks[group]
         first = ranks & -ranks
+        self._ranks[group] = ranks ^ first
+        if ranks == first:
+            self._groups ^= 1 << group
         rank = group * _RANKS_PER_GROUP + first.bit_length() - 1
-        positions = self._positions[rank]
-        position = heappop(positions)
-        if not positions:
-            del self._positions[rank]
-            self._ranks[group] = ranks ^ first
-            if ranks == first:
-                self._groups ^= 1 << group
-        return rank, position
+        positions = self._buckets.pop(rank)
+        positions.sort()
+        return rank, positions
 
 
-class ByteBpe(dict):
-    """The packed ids of pieces, found when first asked for.
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The rank of each token, from a file with a base64 token and its rank on each line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
-    ``path`` names a file with a base64 token and its rank on each line; all single bytes must be tokens.
-    """
 
-    def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
-        super().__init__()
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+class ByteBpe:
+    """Encodes and decodes whole texts by the ranks of tokens, which must include all single bytes."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        self.ranks = ranks
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self._split = regex.compile(pattern)
-
-    def merge(self, piece: bytes) -> list[int]:
-        """The token ids of one piece."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        size = len(piece)
-        after, before = array("q", range(1, size + 1)), array("q", range(-1, size - 1))
-        waiting = array("q", [-1]) * size
-        queue = RankQueue()
-
-        def look(at: int) -> None:
-            """Queue the merge of the token at ``at`` with the next one, if they make a token."""
-            middle = after[at]
-            rank = self.ranks.get(piece[at:after[middle]], -1) if middle < size else -1
-            waiting[at] = rank
-            if rank >= 0:
-                queue.push(rank, at)
-
-        for at in range(size):
-            look(at)
+        self._pairs = np.array([self.ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)])
+        self._known: dict[str, bytes] = {}
+        self._held = 0
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each piece; no piece may be empty."""
+        data = b"".join(pieces)
+        size, ranks, queue = len(data), self.ranks, RankQueue()
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        raw = np.frombuffer(data, np.uint8).astype(np.int64)
+        # The rank of each byte's merge with the next one, none at the end of a piece.
+        first = np.append(self._pairs[raw[:-1] * 256 + raw[1:]], -1)
+        first[ends - 1] = -1
+        at = np.argsort(first, kind="stable")
+        at = at[np.searchsorted(first[at], 0):]
+        for run in np.split(at, np.flatnonzero(np.diff(first[at])) + 1) if len(at) else []:
+            queue.push(int(first[run[0]]), run.tolist())
+
+        waiting, after = array("q", first.tobytes()), array("q", range(1, size + 1))
+        before = np.arange(-1, size)
+        before[0] = -1
+        before[ends] = -1
+        before = array("q", before.tobytes())
+        starts = bytearray(b"\x01") * size
         while queue:
-            rank, at = queue.pop()
-            if waiting[at] != rank:
-                continue
-            gone = after[at]
-            waiting[gone] = -1
-            after[at] = after[gone]
-            if after[at] < size:
-                before[after[at]] = at
-            look(at)
-            if at:
-                look(before[at])
-        ids, at = [], 0
-        while at < size:
-            ids.append(self.ranks[piece[at:after[at]]])
-            at = after[at]
-        return ids
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.merge(piece.encode()), "<u4").tobytes()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[piece] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        if len(text) <= _PIECES_AT_ONCE:
-            return b"".join(map(self.__getitem__, self._split.findall(text)))
+            rank, positions = queue.pop()
+            for n, left in enumerate(positions):
+                if waiting[left] != rank:
+                    continue
+                gone = after[left]
+                end = after[gone]
+                after[left] = end
+                waiting[gone] = -1
+                starts[gone] = 0
+                lowest = new = -1
+                if before[end] == gone:
+                    before[end] = left
+                    new = ranks.get(data[left:after[end]], -1)
+                    if new >= 0:
+                        queue.push(new, [left])
+                        lowest = new
+                waiting[left] = new
+                other = before[left]
+                if other >= 0:
+                    waiting[other] = new = ranks.get(data[other:end], -1)
+                    if new >= 0:
+                        queue.push(new, [other])
+                        lowest = new if lowest < 0 else min(lowest, new)
+                if 0 <= lowest < rank:
+                    # The new pair comes before the rest of this bucket.
+                    if n + 1 < len(positions):
+                        queue.push(rank, positions[n + 1:])
+                    break
+        tokens = np.flatnonzero(np.frombuffer(starts, np.uint8))
+        edges = np.append(tokens, size).tolist()
+        packed = np.fromiter((ranks[data[i:j]] for i, j in zip(edges, edges[1:])), "<u4", len(tokens)).tobytes()
+        cuts = (4 * np.searchsorted(tokens, np.append(0, ends))).tolist()
+        return [packed[i:j] for i, j in zip(cuts, cuts[1:])]
+
+    def _ids(self, texts: list[list[str]]) -> list[bytes]:
+        """The packed ids of texts that are split into pieces."""
+        new = list(set(chain.from_iterable(texts)) - self._known.keys())
+        if new:
+            self._known.update(zip(new, self.merge([piece.encode() for piece in new]), strict=True))
+            self._held += sum(map(len, new))
+        found = [b"".join(map(self._known.__getitem__, pieces)) for pieces in texts]
+        if self._held > _REMEMBERED_BYTES:
+            self._known, self._held = {}, 0
+        return found
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        if sum(map(len, texts)) <= 10 * _PIECES_AT_ONCE:
+            return self._ids([self._split.findall(text) for text in texts])
+        return [b"".join(self._ids([part])[0] for part in self._parts(text)) for text in texts]
+
+    def _parts(self, text: str) -> Iterator[list[str]]:
         pieces = (found.group() for found in self._split.finditer(text))
-        return b"".join(iter(lambda: b"".join(map(self.__getitem__, islice(pieces, _PIECES_AT_ONCE))), b""))
+        while part := list(islice(pieces, _PIECES_AT_ONCE)):
+            yield part
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -142,19 +170,19 @@ class ByteBpe(dict):
 
 def _encoded(path: str, pattern: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(path, pattern)
+        bpe = ByteBpe(read_ranks(path), pattern)
         for batch in batches:
             _, bounds = text_bytes(batch.column("text"))
             for lo, hi in chunks(bounds):
                 part = batch.slice(lo, hi - lo)
-                ids = pa.array(map(bpe.encode, part.column("text").to_pylist()), pa.binary())
+                ids = pa.array(bpe.encode(part.column("text").to_pylist()), pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
     return run
 
 
 def _decoded(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(path)
+        bpe = ByteBpe(read_ranks(path))
         for batch in batches:
             texts = pa.array((bpe.decode(ids or b"") for ids in batch.column("ids").to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "decoded"])

@@ -11,9 +11,10 @@
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .byte_bpe import SPLIT_PATTERN, ByteBpe
 from .words import chunks, text_bytes
 from .work import id_and_text, saved
 
@@ -29,30 +31,50 @@ BLOCK_BYTES = 16 << 20
 # Windows that a task remembers.
 _REMEMBERED = 300_000
 _SPACE = ord(" ")
+_BLANK = np.isin(np.arange(256), [_SPACE, *range(0x09, 0x0E)])
+# Bytes without a place to split from which tiktoken is left for another way.
+_LONG_RUN = 2000
 
 
 class Vocabulary:
     """What a tokenizer does to texts, and the bytes of its tokens."""
 
-    def __init__(self, encode, tokens: list[bytes]):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
         self.encode = encode
         self.tokens = tokens
         self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
 
 
+def _longest_run(text: str) -> int:
+    """The longest stretch of bytes that all are ASCII white space, or all are not."""
+    blank = _BLANK[np.frombuffer(text.encode(), np.uint8)]
+    return int(np.diff(np.flatnonzero(blank[1:] != blank[:-1]), prepend=0, append=len(blank)).max())
+
+
 def byte_level(path: str) -> Vocabulary:
-    """A byte-level tokenizer of the tokenizers library; texts get a space in front."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    """A byte-level tokenizer of the tokenizers library; texts get a space in front.
+
+    Its merges are in the order of its ids, so the tiktoken library gives the same ids in a fifth of the time.
+    That library takes the square of the time for a long run without a place to split, which has its own way.
+    """
+    from tiktoken import Encoding
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
     # Visible characters of Latin-1 stand for their own byte; the other bytes, in order, have those from 256 on.
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = sorted(set(range(256)) - set(visible))
     byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    names = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-    return Vocabulary(lambda texts: [e.ids for e in tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)],
-                      [bytes(map(byte_of.__getitem__, name)) for name in names])
+    special = {token["id"] for token in content["added_tokens"]}
+    names = sorted(content["model"]["vocab"].items(), key=itemgetter(1))
+    tokens = [bytes(map(byte_of.__getitem__, name)) for name, _ in names]
+    ranks = {token: i for i, token in enumerate(tokens) if i not in special}
+    short, long = Encoding("byte level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), ByteBpe(ranks)
+
+    def encode(text: str) -> list[int]:
+        if _longest_run(text) > _LONG_RUN:
+            return np.frombuffer(long.encode([" " + text])[0], "<u4").tolist()
+        return short.encode_ordinary(" " + text)
+    return Vocabulary(lambda texts: list(map(encode, texts)), tokens)
 
 
 def piece_level(path: str) -> Vocabulary:
@@ -64,51 +86,62 @@ def piece_level(path: str) -> Vocabulary:
                       [bytes([int(name[3:-1], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in names])
 
 
-class Windows(dict):
-    """The number of each window seen, by the packed ids of both tokenizers; aligns new ones."""
+class Windows:
+    """How the tokens of windows align, remembered by the packed ids of both tokenizers."""
 
     def __init__(self, a: Vocabulary, b: Vocabulary):
-        super().__init__()
         self._a, self._b = a, b
+        names = list(map(str, range(max(len(a.tokens), len(b.tokens)))))
+        # Ids as they stand inside a side of a group, at the end of its first and of its second side.
+        self._names = [name + mark for mark in ",|;" for name in names]
+        self._lengths = np.fromiter(map(len, self._names), np.int64, len(self._names))
         self.forget()
 
     def forget(self) -> None:
-        self.clear()
+        self._numbers: dict[tuple[bytes, bytes], int] = {}
         self.groups: list[str] = []
-        self.links: list[list[int]] = []
-
-    def __missing__(self, key: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(ids, "<u4").tolist() for ids in key)
-        groups, links = align(a, b, self._a.sizes[a].tolist(), self._b.sizes[b].tolist())
-        self.groups.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-        self.links.append([x << 32 | y for x, y in links])
-        self[key] = len(self.links) - 1
-        return self[key]
-
-
-def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[list[tuple[list, list]], list[tuple[int, int]]]:
-    """Groups of tokens between ends that both sides share, and the pairs of tokens that overlap.
-
-    Both sides must cover the same number of bytes, and no token may be empty.
-    """
-    groups, links = [], []
-    i = j = group_i = group_j = 0
-    ahead = 0  # bytes by which the end of a[i] lies behind that of b[j], once both are counted
-    if a:
-        ahead = a_sizes[0] - b_sizes[0]
-    while i < len(a):
-        links.append((a[i], b[j]))
-        step_i, step_j = ahead <= 0, ahead >= 0
-        if ahead == 0:
-            groups.append((a[group_i:i + 1], b[group_j:j + 1]))
-            group_i, group_j = i + 1, j + 1
-        if step_i:
-            i += 1
-            ahead += a_sizes[i] if i < len(a) else 0
-        if step_j:
-            j += 1
-            ahead -= b_sizes[j] if j < len(b) else 0
-    return groups, links
+        self.links = np.zeros(0, np.int64)
+        self.link_ends = np.zeros(1, np.int64)
+
+    def look_up(self, keys: list[tuple[bytes, bytes]]) -> np.ndarray:
+        """The number of each window in ``groups`` and in ``link_ends``; new ones are aligned first."""
+        if len(self.groups) > _REMEMBERED:
+            self.forget()
+        new = list(set(keys) - self._numbers.keys())
+        if new:
+            self._learn(new)
+            self._numbers.update(zip(new, range(len(self._numbers), len(self.groups)), strict=True))
+        return np.fromiter(map(self._numbers.__getitem__, keys), np.int64, len(keys))
+
+    def _learn(self, keys: list[tuple[bytes, bytes]]) -> None:
+        a, b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in zip(*keys, strict=True))
+        a_ends, b_ends = np.cumsum(self._a.sizes[a]), np.cumsum(self._b.sizes[b])
+        last = np.cumsum([len(side) // 4 for side, _ in keys]) - 1
+        is_end = np.zeros(a_ends[-1] + 1, bool)
+        is_end[a_ends] = True
+        shared = np.flatnonzero(is_end[b_ends])
+
+        # Two tokens overlap in one stretch of bytes, which ends where one of them does.
+        is_end[b_ends] = True
+        overlaps = np.flatnonzero(is_end)
+        links = a[np.searchsorted(a_ends, overlaps)] << 32 | b[np.searchsorted(b_ends, overlaps)]
+        self.link_ends = np.append(self.link_ends, len(self.links) + np.searchsorted(overlaps, a_ends[last], "right"))
+        self.links = np.append(self.links, links)
+
+        # Groups in a row: the first side's ids, then the second's.
+        b_last = shared
+        a_last = np.searchsorted(a_ends, b_ends[shared])
+        marks = len(self._names) // 3
+        a, b = a.copy(), b.copy()
+        a[a_last] += marks
+        b[b_last] += 2 * marks
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.append(0, b_last + 1)[np.searchsorted(a_last, np.arange(len(a)))]] = a
+        order[np.arange(len(b)) + (a_last + 1)[np.searchsorted(b_last, np.arange(len(b)))]] = b
+        text = "".join(map(self._names.__getitem__, order.tolist()))
+        window_last = last + np.searchsorted(b_ends, a_ends[last]) + 1
+        ends = np.append(0, np.cumsum(self._lengths[order])[window_last]).tolist()
+        self.groups += [text[i:j - 1] for i, j in zip(ends, ends[1:])]
 
 
 def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -131,8 +164,6 @@ class Aligner:
 
     def __call__(self, texts: list[str]) -> pa.RecordBatch:
         """For each text the number of tokens, groups and links, the groups as text, and its distinct links with their number."""
-        if len(self._windows) > _REMEMBERED:
-            self._windows.forget()
         wanted = [b" " + text.encode() for text in texts]
         a_ids, b_ids = (self._encoded(v, texts, wanted) for v in (self._a, self._b))
         whole = np.array([bool(text and a and b) for text, a, b in zip(texts, a_ids, b_ids, strict=True)], bool)
@@ -152,14 +183,15 @@ class Aligner:
         a_cuts = np.append(0, np.searchsorted(a_ends, at[cut]) + 1)
         a_bytes, b_bytes = a.tobytes(), b.tobytes()
         i, j = (4 * a_cuts).tolist(), (4 * b_cuts).tolist()
-        windows = [self._windows[a_bytes[i0:i1], b_bytes[j0:j1]] for i0, i1, j0, j1 in zip(i, i[1:], j, j[1:])]
+        windows = self._windows.look_up([(a_bytes[i0:i1], b_bytes[j0:j1]) for i0, i1, j0, j1 in zip(i, i[1:], j, j[1:])])
 
         # Which windows, groups and links belong to which text.
         text_ends = np.cumsum(n_b)
         first = np.searchsorted(b_cuts, np.append(0, text_ends))
-        groups = [";".join(map(self._windows.groups.__getitem__, windows[lo:hi])) for lo, hi in zip(first, first[1:])]
+        texts_of = list(map(self._windows.groups.__getitem__, windows.tolist()))
+        groups = [";".join(texts_of[lo:hi]) for lo, hi in zip(first.tolist(), first[1:].tolist())]
         n_groups = np.diff(np.searchsorted(shared + 1, np.append(0, text_ends), "right"))
-        pairs, times, offsets = self._links(np.array(windows, np.int64), np.diff(first))
+        pairs, times, offsets = self._links(windows, np.diff(first))
         return pa.RecordBatch.from_arrays(
             [pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(groups, pa.string()),
              pa.ListArray.from_arrays(offsets, pa.array(pairs)), pa.ListArray.from_arrays(offsets, pa.array(times))],
@@ -168,9 +200,9 @@ class Aligner:
     def _links(self, windows: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct links of each text, how often each occurs there, and where each text's links start."""
         used, numbers = np.unique(windows, return_inverse=True)
-        lists = [self._windows.links[w] for w in used.tolist()]
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        distinct, codes = np.unique(np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum()), return_inverse=True)
+        ends = self._windows.link_ends
+        sizes = ends[used + 1] - ends[used]
+        distinct, codes = np.unique(self._windows.links[_spans(ends[used], sizes)], return_inverse=True)
         starts = np.cumsum(sizes) - sizes
         text = np.repeat(np.repeat(np.arange(len(per_text)), per_text), sizes[numbers])
         found = codes[_spans(starts[numbers], sizes[numbers])]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import os
 import random
 from collections import Counter, defaultdict
@@ -11,7 +10,7 @@ import numpy as np
 import pytest
 
 from celltraffic.llm import byte_bpe
-from celltraffic.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, RankQueue, decode_ids, encode_texts
+from celltraffic.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, RankQueue, decode_ids, encode_texts, read_ranks
 from celltraffic.llm.queries import tokenizer_file
 from celltraffic.llm.token_alignment import align_tokens, with_link_counts
 
@@ -36,25 +35,22 @@ def texts() -> dict:
     return TEXTS | {i: "".join(r.choices(letters, k=r.randint(1, 300))) for i in range(100, 160)}
 
 
-def test_queue_takes_lowest_rank_then_leftmost():
-    r, queue, held = random.Random(1), RankQueue(), []
-    for _ in range(3000):
-        if held and r.random() < 0.5:
-            assert queue.pop() == min(held)
-            held.remove(min(held))
+def test_queue_takes_all_of_the_lowest_rank_from_left_to_right():
+    r, queue, held = random.Random(1), RankQueue(), defaultdict(list)
+    for n in range(3000):
+        if held and r.random() < 0.4:
+            assert queue.pop() == (lowest := min(held), sorted(held.pop(lowest)))
         else:
-            entry = r.choice([3, 255, 256, 70_000, r.randrange(100_000)]), len(held) * 7 + r.randrange(7)
-            held.append(entry)
-            queue.push(*entry)
+            rank = r.choice([3, 255, 256, 70_000, r.randrange(100_000)])
+            held[rank].append(position := r.randrange(10**6))
+            queue.push(rank, [position])
         assert bool(queue) == bool(held)
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, texts, monkeypatch):
     import tiktoken
     path = tokenizer_file("byte_bpe_50k.tiktoken")
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
     found = decode_ids(encode_texts(frame(spark, texts), path), path).collect()
     assert Counter(r.doc_id for r in found) == Counter([*texts, 14, None])
     for row in found:
@@ -64,9 +60,27 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, texts, monkeypatch)
 
     # Long texts are split bit by bit, and remembered pieces are forgotten, without a change.
     monkeypatch.setattr(byte_bpe, "_PIECES_AT_ONCE", 5)
-    monkeypatch.setattr(byte_bpe, "_REMEMBERED", 3)
-    bpe = ByteBpe(path)
-    assert all(np.frombuffer(bpe.encode(t), "<u4").tolist() == library.encode_ordinary(t) for t in texts.values() if t)
+    monkeypatch.setattr(byte_bpe, "_REMEMBERED_BYTES", 3)
+    bpe = ByteBpe(read_ranks(path))
+    assert all(np.frombuffer(bpe.encode([t])[0], "<u4").tolist() == library.encode_ordinary(t) for t in texts.values() if t)
+
+
+def test_a_merge_may_open_one_of_lower_rank():
+    """A made-up vocabulary in which a longer token ranks before its parts, so buckets are left half emptied."""
+    tokens = [bytes([b]) for b in range(256)] + [b"cd", b"abcd", b"ab", b"abab"]
+    bpe = ByteBpe({token: rank for rank, token in enumerate(tokens)})
+
+    def plain(piece: bytes) -> list[int]:
+        parts = [piece[i:i + 1] for i in range(len(piece))]
+        while len(parts) > 1:
+            rank, i = min((bpe.ranks.get(parts[i] + parts[i + 1], 10**9), i) for i in range(len(parts) - 1))
+            if rank == 10**9:
+                break
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return [bpe.ranks[part] for part in parts]
+    r = random.Random(4)
+    pieces = ["".join(r.choices(["a", "b", "ab", "cd", "d"], k=r.randint(1, 12))).encode() for _ in range(500)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in bpe.merge(pieces)] == list(map(plain, pieces))
 
 
 def test_empty_tables(spark):
@@ -80,11 +94,10 @@ def test_empty_tables(spark):
 def plain_alignment(texts: dict[int, str]) -> dict:
     """Every pair of tokens compared, byte range by byte range."""
     import sentencepiece
-    from tokenizers import Tokenizer, decoders
+    from tokenizers import Tokenizer
     a_tokens = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     a_tokens.encode_special_tokens = True
-    with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as lines:
-        a_bytes = {int(b): base64.b64decode(a) for a, b in map(bytes.split, lines)}
+    a_bytes = {rank: token for token, rank in read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")).items()}
     b_tokens = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
 
     def ranges(parts: list[bytes]) -> list[tuple[int, int]]:
@@ -118,7 +131,7 @@ def plain_alignment(texts: dict[int, str]) -> dict:
 
 
 def test_alignment_equals_all_pairs(spark, texts):
-    texts = {i: t for i, t in texts.items() if not t or len(t) < 2000}
+    texts = {i: t for i, t in texts.items() if not t or len(t) < 2000} | {200: "x-" * 1500 + " end"}
     rows = spark.createDataFrame([(i, t, "x", "y", "z", 1) for i, t in texts.items()], SCHEMA).repartition(3)
     aligned = align_tokens(rows, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     found = {r.doc_id: (r.n_a, r.n_b, r.n_groups, r.groups, r.n_links, r.n_best, r.count_sum) for r in with_link_counts(aligned).collect()}
