@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -31,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Ranks under one bit of the upper bitmap.
 _RANKS_PER_GROUP = 256
 # Bytes of pieces that a task remembers.
-_REMEMBERED_BYTES = 4 << 20
+_REMEMBERED_BYTES = 8 << 20
 # Pieces of one text that are held at once.
 _PIECES_AT_ONCE = 200_000
 
@@ -168,9 +169,15 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def _bpe(path: str, pattern: str) -> ByteBpe:
+    """One for all tasks of a worker process, as words recur in every part of a corpus."""
+    return ByteBpe(read_ranks(path), pattern)
+
+
 def _encoded(path: str, pattern: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(read_ranks(path), pattern)
+        bpe = _bpe(path, pattern)
         for batch in batches:
             _, bounds = text_bytes(batch.column("text"))
             for lo, hi in chunks(bounds):
@@ -182,7 +189,7 @@ def _encoded(path: str, pattern: str):
 
 def _decoded(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(read_ranks(path))
+        bpe = _bpe(path, SPLIT_PATTERN)
         for batch in batches:
             texts = pa.array((bpe.decode(ids or b"") for ids in batch.column("ids").to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "decoded"])

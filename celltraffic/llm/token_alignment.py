@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import lru_cache
 from operator import itemgetter
 
 import numpy as np
@@ -39,7 +39,7 @@ _LONG_RUN = 2000
 class Vocabulary:
     """What a tokenizer does to texts, and the bytes of its tokens."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], tokens: list[bytes]):
         self.encode = encode
         self.tokens = tokens
         self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
@@ -70,10 +70,10 @@ def byte_level(path: str) -> Vocabulary:
     ranks = {token: i for i, token in enumerate(tokens) if i not in special}
     short, long = Encoding("byte level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), ByteBpe(ranks)
 
-    def encode(text: str) -> list[int]:
+    def encode(text: str) -> np.ndarray:
         if _longest_run(text) > _LONG_RUN:
-            return np.frombuffer(long.encode([" " + text])[0], "<u4").tolist()
-        return short.encode_ordinary(" " + text)
+            return np.frombuffer(long.encode([" " + text])[0], "<u4")
+        return short.encode_to_numpy(" " + text, disallowed_special=())
     return Vocabulary(lambda texts: list(map(encode, texts)), tokens)
 
 
@@ -82,7 +82,7 @@ def piece_level(path: str) -> Vocabulary:
     from sentencepiece import SentencePieceProcessor
     pieces = SentencePieceProcessor(model_file=path)
     names = [(i, pieces.id_to_piece(i)) for i in range(pieces.get_piece_size())]
-    return Vocabulary(lambda texts: pieces.encode(texts, num_threads=1),
+    return Vocabulary(lambda texts: pieces.encode(texts, num_threads=1, return_type="numpy"),
                       [bytes([int(name[3:-1], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in names])
 
 
@@ -157,19 +157,20 @@ class Aligner:
         self._a, self._b = byte_level(byte_path), piece_level(piece_path)
         self._windows = Windows(self._a, self._b)
 
-    def _encoded(self, vocabulary: Vocabulary, texts: list[str], wanted: list[bytes]) -> list[list[int]]:
-        """Token ids; none where the tokens' bytes are not those of the text."""
-        found = vocabulary.encode(texts)
-        return [ids if b"".join(map(vocabulary.tokens.__getitem__, ids)) == text else [] for ids, text in zip(found, wanted, strict=True)]
+    def _covers(self, vocabulary: Vocabulary, ids: np.ndarray, text: bytes) -> bool:
+        """Whether the tokens' bytes are those of the text."""
+        return b"".join(map(vocabulary.tokens.__getitem__, ids.tolist())) == text
 
     def __call__(self, texts: list[str]) -> pa.RecordBatch:
         """For each text the number of tokens, groups and links, the groups as text, and its distinct links with their number."""
         wanted = [b" " + text.encode() for text in texts]
-        a_ids, b_ids = (self._encoded(v, texts, wanted) for v in (self._a, self._b))
-        whole = np.array([bool(text and a and b) for text, a, b in zip(texts, a_ids, b_ids, strict=True)], bool)
-        a_ids, b_ids = ([ids if ok else [] for ids, ok in zip(side, whole, strict=True)] for side in (a_ids, b_ids))
+        a_ids, b_ids = self._a.encode(texts), self._b.encode(texts)
+        whole = [len(text) > 1 and self._covers(self._a, a, text) and self._covers(self._b, b, text)
+                 for text, a, b in zip(wanted, a_ids, b_ids, strict=True)]
+        nothing = np.zeros(0, "<u4")
+        a_ids, b_ids = ([ids if ok else nothing for ids, ok in zip(side, whole, strict=True)] for side in (a_ids, b_ids))
         n_a, n_b = (np.fromiter(map(len, side), np.int64, len(texts)) for side in (a_ids, b_ids))
-        a, b = (np.fromiter(chain.from_iterable(side), "<u4", n.sum()) for side, n in ((a_ids, n_a), (b_ids, n_b)))
+        a, b = (np.concatenate(side).astype("<u4") for side in (a_ids, b_ids))
         data = np.frombuffer(b"".join(text for text, ok in zip(wanted, whole, strict=True) if ok) + b" ", np.uint8)
 
         # Every text starts with a space, so its edges are cuts as well.
@@ -211,9 +212,15 @@ class Aligner:
         return distinct[keys % max(1, len(distinct))], times.astype(np.int32), offsets.astype(np.int32)
 
 
+@lru_cache(maxsize=1)
+def _aligner(byte_path: str, piece_path: str) -> Aligner:
+    """One for all tasks of a worker process, as windows recur in every part of a corpus."""
+    return Aligner(byte_path, piece_path)
+
+
 def _aligned(byte_path: str, piece_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_path, piece_path)
+        aligner = _aligner(byte_path, piece_path)
         block, room = TaskContext.get().partitionId() << 32, BLOCK_BYTES
         for batch in batches:
             _, bounds = text_bytes(batch.column("text"))
