@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -23,13 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .byte_bpe import SPLIT_PATTERN, ByteBpe
-from .words import chunks, text_bytes
+from .words import chunks, mix, text_bytes
 from .work import id_and_text, saved
 
 # Bytes of text whose documents are looked up together.
 BLOCK_BYTES = 16 << 20
 # Windows that a task remembers.
-_REMEMBERED = 300_000
+_REMEMBERED = 600_000
 _SPACE = ord(" ")
 _BLANK = np.isin(np.arange(256), [_SPACE, *range(0x09, 0x0E)])
 # Bytes without a place to split from which tiktoken is left for another way.
@@ -39,10 +40,16 @@ _LONG_RUN = 2000
 class Vocabulary:
     """What a tokenizer does to texts, and the bytes of its tokens."""
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], tokens: list[bytes]):
+    def __init__(self, encode: Callable[[list[str]], list], tokens: list[bytes]):
         self.encode = encode
         self.tokens = tokens
         self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self._data = np.frombuffer(b"".join(tokens), np.uint8)
+        self._starts = np.cumsum(self.sizes) - self.sizes
+
+    def bytes_of(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of the tokens in a row."""
+        return self._data[_spans(self._starts[ids], self.sizes[ids])]
 
 
 def _longest_run(text: str) -> int:
@@ -70,11 +77,11 @@ def byte_level(path: str) -> Vocabulary:
     ranks = {token: i for i, token in enumerate(tokens) if i not in special}
     short, long = Encoding("byte level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), ByteBpe(ranks)
 
-    def encode(text: str) -> np.ndarray:
-        if _longest_run(text) > _LONG_RUN:
-            return np.frombuffer(long.encode([" " + text])[0], "<u4")
-        return short.encode_to_numpy(" " + text, disallowed_special=())
-    return Vocabulary(lambda texts: list(map(encode, texts)), tokens)
+    def encode(texts: list[str]) -> list:
+        if _longest_run(" ".join(texts)) > _LONG_RUN:
+            return [np.frombuffer(ids, "<u4") for ids in long.encode([" " + text for text in texts])]
+        return [short.encode_ordinary(" " + text) for text in texts]
+    return Vocabulary(encode, tokens)
 
 
 def piece_level(path: str) -> Vocabulary:
@@ -82,7 +89,7 @@ def piece_level(path: str) -> Vocabulary:
     from sentencepiece import SentencePieceProcessor
     pieces = SentencePieceProcessor(model_file=path)
     names = [(i, pieces.id_to_piece(i)) for i in range(pieces.get_piece_size())]
-    return Vocabulary(lambda texts: pieces.encode(texts, num_threads=1, return_type="numpy"),
+    return Vocabulary(lambda texts: pieces.encode(texts, num_threads=1),
                       [bytes([int(name[3:-1], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in names])
 
 
@@ -98,25 +105,31 @@ class Windows:
         self.forget()
 
     def forget(self) -> None:
-        self._numbers: dict[tuple[bytes, bytes], int] = {}
+        self._numbers: dict[int, int] = {}
         self.groups: list[str] = []
         self.links = np.zeros(0, np.int64)
         self.link_ends = np.zeros(1, np.int64)
 
-    def look_up(self, keys: list[tuple[bytes, bytes]]) -> np.ndarray:
+    def look_up(self, a: np.ndarray, a_cuts: np.ndarray, b: np.ndarray, b_cuts: np.ndarray) -> np.ndarray:
         """The number of each window in ``groups`` and in ``link_ends``; new ones are aligned first."""
         if len(self.groups) > _REMEMBERED:
             self.forget()
-        new = list(set(keys) - self._numbers.keys())
-        if new:
-            self._learn(new)
-            self._numbers.update(zip(new, range(len(self._numbers), len(self.groups)), strict=True))
-        return np.fromiter(map(self._numbers.__getitem__, keys), np.int64, len(keys))
-
-    def _learn(self, keys: list[tuple[bytes, bytes]]) -> None:
-        a, b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in zip(*keys, strict=True))
+        keys = mix(_tuple_hashes(a, a_cuts) + mix(_tuple_hashes(b, b_cuts)))
+        distinct, example, place = np.unique(keys, return_index=True, return_inverse=True)
+        distinct = distinct.tolist()
+        numbers = np.fromiter((self._numbers.get(key, -1) for key in distinct), np.int64, len(distinct))
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            numbers[new] = np.arange(len(new)) + len(self.groups)
+            self._numbers.update((distinct[i], n) for i, n in zip(new.tolist(), numbers[new].tolist(), strict=True))
+            at = example[new]
+            sizes = [cuts[at + 1] - cuts[at] for cuts in (a_cuts, b_cuts)]
+            self._learn(a[_spans(a_cuts[at], sizes[0])], b[_spans(b_cuts[at], sizes[1])], np.cumsum(sizes[0]) - 1)
+        return numbers[place]
+
+    def _learn(self, a: np.ndarray, b: np.ndarray, last: np.ndarray) -> None:
+        """Align windows that stand in a row; ``last`` is where each ends in ``a``."""
         a_ends, b_ends = np.cumsum(self._a.sizes[a]), np.cumsum(self._b.sizes[b])
-        last = np.cumsum([len(side) // 4 for side, _ in keys]) - 1
         is_end = np.zeros(a_ends[-1] + 1, bool)
         is_end[a_ends] = True
         shared = np.flatnonzero(is_end[b_ends])
@@ -132,7 +145,6 @@ class Windows:
         b_last = shared
         a_last = np.searchsorted(a_ends, b_ends[shared])
         marks = len(self._names) // 3
-        a, b = a.copy(), b.copy()
         a[a_last] += marks
         b[b_last] += 2 * marks
         order = np.empty(len(a) + len(b), np.int64)
@@ -150,6 +162,13 @@ def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _tuple_hashes(ids: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the ids between each two cuts."""
+    place = np.arange(len(ids)) - np.repeat(cuts[:-1], np.diff(cuts))
+    sums = np.append(np.uint64(0), np.cumsum(mix((place << 32 | ids).astype(np.uint64) + np.uint64(1))))
+    return sums[cuts[1:]] - sums[cuts[:-1]]
+
+
 class Aligner:
     """Aligns the tokens of many texts at once."""
 
@@ -157,21 +176,26 @@ class Aligner:
         self._a, self._b = byte_level(byte_path), piece_level(piece_path)
         self._windows = Windows(self._a, self._b)
 
-    def _covers(self, vocabulary: Vocabulary, ids: np.ndarray, text: bytes) -> bool:
-        """Whether the tokens' bytes are those of the text."""
-        return b"".join(map(vocabulary.tokens.__getitem__, ids.tolist())) == text
+    def _encoded(self, vocabulary: Vocabulary, texts: list[str], data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All token ids in a row, the number of each text, and whether their bytes are those of the text in ``data``."""
+        found = vocabulary.encode(texts)
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int64, counts.sum())
+        covered = np.diff(np.append(0, np.cumsum(vocabulary.sizes[ids]))[np.append(0, np.cumsum(counts))])
+        same = covered == sizes
+        differs = vocabulary.bytes_of(ids[np.repeat(same, counts)]) != data[np.repeat(same, sizes)]
+        ends = np.append(0, np.cumsum(sizes[same]))
+        same[same] = np.diff(np.append(0, np.cumsum(differs))[ends]) == 0
+        return ids, counts, same
 
     def __call__(self, texts: list[str]) -> pa.RecordBatch:
         """For each text the number of tokens, groups and links, the groups as text, and its distinct links with their number."""
         wanted = [b" " + text.encode() for text in texts]
-        a_ids, b_ids = self._a.encode(texts), self._b.encode(texts)
-        whole = [len(text) > 1 and self._covers(self._a, a, text) and self._covers(self._b, b, text)
-                 for text, a, b in zip(wanted, a_ids, b_ids, strict=True)]
-        nothing = np.zeros(0, "<u4")
-        a_ids, b_ids = ([ids if ok else nothing for ids, ok in zip(side, whole, strict=True)] for side in (a_ids, b_ids))
-        n_a, n_b = (np.fromiter(map(len, side), np.int64, len(texts)) for side in (a_ids, b_ids))
-        a, b = (np.concatenate(side).astype("<u4") for side in (a_ids, b_ids))
-        data = np.frombuffer(b"".join(text for text, ok in zip(wanted, whole, strict=True) if ok) + b" ", np.uint8)
+        data, sizes = np.frombuffer(b"".join(wanted), np.uint8), np.fromiter(map(len, wanted), np.int64, len(wanted))
+        (a, n_a, a_same), (b, n_b, b_same) = (self._encoded(v, texts, data, sizes) for v in (self._a, self._b))
+        whole = a_same & b_same & (sizes > 1)
+        a, b, data = a[np.repeat(whole, n_a)], b[np.repeat(whole, n_b)], np.append(data[np.repeat(whole, sizes)], np.uint8(_SPACE))
+        n_a, n_b = n_a * whole, n_b * whole
 
         # Every text starts with a space, so its edges are cuts as well.
         a_ends, b_ends = np.cumsum(self._a.sizes[a]), np.cumsum(self._b.sizes[b])
@@ -182,9 +206,7 @@ class Aligner:
         cut = data[at] == _SPACE
         b_cuts = np.append(0, shared[cut] + 1)
         a_cuts = np.append(0, np.searchsorted(a_ends, at[cut]) + 1)
-        a_bytes, b_bytes = a.tobytes(), b.tobytes()
-        i, j = (4 * a_cuts).tolist(), (4 * b_cuts).tolist()
-        windows = self._windows.look_up([(a_bytes[i0:i1], b_bytes[j0:j1]) for i0, i1, j0, j1 in zip(i, i[1:], j, j[1:])])
+        windows = self._windows.look_up(a, a_cuts, b, b_cuts)
 
         # Which windows, groups and links belong to which text.
         text_ends = np.cumsum(n_b)
