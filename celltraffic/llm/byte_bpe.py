@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Ranks under one bit of the upper bitmap.
 _RANKS_PER_GROUP = 256
 # Bytes of pieces that a task remembers.
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 12 << 20
 # Pieces of one text that are held at once.
 _PIECES_AT_ONCE = 200_000
 
@@ -41,7 +41,7 @@ class RankQueue:
     """Positions in buckets by rank; the lowest rank comes first."""
 
     def __init__(self):
-        self._buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list[int]] = {}
         self._ranks: dict[int, int] = {}
         self._groups = 0
 
@@ -49,10 +49,10 @@ class RankQueue:
         return self._groups != 0
 
     def push(self, rank: int, positions: list[int]) -> None:
-        if rank in self._buckets:
-            self._buckets[rank] += positions
+        if rank in self.buckets:
+            self.buckets[rank] += positions
             return
-        self._buckets[rank] = positions
+        self.buckets[rank] = positions
         group, bit = divmod(rank, _RANKS_PER_GROUP)
         self._ranks[group] = self._ranks.get(group, 0) | 1 << bit
         self._groups |= 1 << group
@@ -66,7 +66,7 @@ class RankQueue:
         if ranks == first:
             self._groups ^= 1 << group
         rank = group * _RANKS_PER_GROUP + first.bit_length() - 1
-        positions = self._buckets.pop(rank)
+        positions = self.buckets.pop(rank)
         positions.sort()
         return rank, positions
 
@@ -85,6 +85,7 @@ class ByteBpe:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self._split = regex.compile(pattern)
         self._pairs = np.array([self.ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)])
+        self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)])
         self._known: dict[str, bytes] = {}
         self._held = 0
 
@@ -107,7 +108,8 @@ class ByteBpe:
         before[0] = -1
         before[ends] = -1
         before = array("q", before.tobytes())
-        starts = bytearray(b"\x01") * size
+        tokens, starts = array("q", self._bytes[raw].tobytes()), bytearray(b"\x01") * size
+        buckets = queue.buckets
         while queue:
             rank, positions = queue.pop()
             for n, left in enumerate(positions):
@@ -115,6 +117,7 @@ class ByteBpe:
                     continue
                 gone = after[left]
                 end = after[gone]
+                tokens[left] = rank
                 after[left] = end
                 waiting[gone] = -1
                 starts[gone] = 0
@@ -123,24 +126,30 @@ class ByteBpe:
                     before[end] = left
                     new = ranks.get(data[left:after[end]], -1)
                     if new >= 0:
-                        queue.push(new, [left])
+                        if new in buckets:
+                            buckets[new].append(left)
+                        else:
+                            queue.push(new, [left])
                         lowest = new
                 waiting[left] = new
                 other = before[left]
                 if other >= 0:
                     waiting[other] = new = ranks.get(data[other:end], -1)
                     if new >= 0:
-                        queue.push(new, [other])
-                        lowest = new if lowest < 0 else min(lowest, new)
+                        if new in buckets:
+                            buckets[new].append(other)
+                        else:
+                            queue.push(new, [other])
+                        if new < lowest or lowest < 0:
+                            lowest = new
                 if 0 <= lowest < rank:
                     # The new pair comes before the rest of this bucket.
                     if n + 1 < len(positions):
                         queue.push(rank, positions[n + 1:])
                     break
-        tokens = np.flatnonzero(np.frombuffer(starts, np.uint8))
-        edges = np.append(tokens, size).tolist()
-        packed = np.fromiter((ranks[data[i:j]] for i, j in zip(edges, edges[1:])), "<u4", len(tokens)).tobytes()
-        cuts = (4 * np.searchsorted(tokens, np.append(0, ends))).tolist()
+        left = np.flatnonzero(np.frombuffer(starts, np.uint8))
+        packed = np.frombuffer(tokens, np.int64)[left].astype("<u4").tobytes()
+        cuts = (4 * np.searchsorted(left, np.append(0, ends))).tolist()
         return [packed[i:j] for i, j in zip(cuts, cuts[1:])]
 
     def _ids(self, texts: list[list[str]]) -> list[bytes]:
