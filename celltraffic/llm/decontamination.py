@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from .words import chunks, mix, text_bytes
 from .work import id_and_text
@@ -172,19 +173,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // PATTERN_TEXT_BYTES
     out = id_and_text(docs, id_col, text_col)
-    kind = out.schema["doc_id"].dataType.simpleString()
+    found = StructType([out.schema["doc_id"]]).add("n_words", "long").add("n_hit", "long").add("items", ArrayType(StringType()))
     out = out.withColumn("hits", F.array().cast("array<int>")).withColumn("items", F.array().cast("array<string>"))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)) == block).collect()
         shared = spark.sparkContext.broadcast(Benchmark([tuple(r) for r in rows], window_words))
         last = block == blocks - 1
-        out = out.mapInArrow(_scan(shared, last), f"doc_id {kind}, " + (
-            "n_words long, n_hit long, items array<string>" if last
-            else "text string, hits array<int>, items array<string>"))
+        out = out.mapInArrow(_scan(shared, last), found if last else out.schema)
     return out
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without documents that hold a benchmark passage; rows without an id stay."""
-    hit = contamination(docs, benchmark, id_col, text_col).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id")).distinct()
-    return docs.join(hit, docs[id_col] == hit["_hit_id"], "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without rows whose text holds a benchmark passage. Each row is judged by itself, so ids may repeat or be missing."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return contamination(rows, benchmark, "row").where("n_hit = 0").select("doc_id.*")

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -223,16 +223,14 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Ids may repeat. Of rows with equal id and text one stays; different texts under one id are documents
     of their own.
     """
-    number = F.col(id_col).cast("long")
-    key = F.when(number.isNotNull(), F.xxhash64(number, F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
-    groups = near_duplicates(docs.select(key.alias("doc_id"), F.col(text_col).alias("text")), min_percent=min_percent)
-    rows = docs.select(key.alias("key"), number.alias("id")).dropna().groupBy("key").agg(
-        F.min("id").alias("id"), F.count("*").alias("n"))
-    members = saved(groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(rows, "key"), "members")
-    kept = saved(members.groupBy("component_id").agg(F.min(F.struct("id", "key", "n")).alias("first")).select("first.*"), "kept")
-    repeated = kept.where("n > 1").select("key")
-    gone = members.join(kept, "key", "left_anti").select("key").unionByName(repeated)
-    once = docs.join(gone, key == gone["key"], "left_anti")
-    # Only rows that repeat are compared whole.
-    first = docs.select(key.alias("key"), F.struct("*").alias("row")).join(repeated, "key", "left_semi").dropDuplicates(["key"])
-    return once.unionByName(first.select("row.*"))
+    number, text = F.col(id_col).cast("long"), F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    rows = docs.select(F.xxhash64(number, text).alias("key"), number.alias("id"), text.alias("text"), F.struct("*").alias("row"))
+    named = rows.where("id IS NOT NULL")
+    groups = near_duplicates(named, "key", "text", min_percent=min_percent).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    members = saved(groups.join(named.groupBy("key").agg(F.min("id").alias("id")), "key"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("first")).select("first.key")
+    gone = saved(members.join(first, "key", "left_anti").select("key"), "gone")
+    # Both the join and the numbering go by key, so the rows are shuffled once.
+    copies = Window.partitionBy("key").orderBy(F.lit(0))
+    kept = rows.select("key", "id", "row").join(gone, "key", "left_anti").withColumn("copy", F.row_number().over(copies))
+    return kept.where("copy = 1 OR id IS NULL").select("row.*")

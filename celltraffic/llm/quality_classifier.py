@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from .words import chunks, hash_words, text_bytes
 from .work import id_and_text
@@ -153,12 +154,11 @@ def quality_scores(docs: DataFrame, model: AttentionClassifier, id_col: str = "d
     Null ids and repeated rows are treated like any other row; an empty table gives an empty result.
     """
     texts = id_and_text(docs, id_col, text_col)
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return (texts.mapInArrow(_scored(model), f"doc_id {kind}, text string, score double")
+    return (texts.mapInArrow(_scored(model), StructType([*texts.schema, StructField("score", DoubleType())]))
             .select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
-def drop_low_quality(docs: DataFrame, model: AttentionClassifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without documents that the model rejects; rows without an id stay."""
-    bad = quality_scores(docs, model, id_col, text_col).where("predicted = 0").select(F.col("doc_id").alias("_bad_id")).distinct()
-    return docs.join(bad, docs[id_col] == bad["_bad_id"], "left_anti")
+def drop_low_quality(docs: DataFrame, model: AttentionClassifier, text_col: str = "text") -> DataFrame:
+    """``docs`` without rows whose text the model rejects. Each row is judged by itself, so ids may repeat or be missing."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return quality_scores(rows, model, "row").where("predicted = 1").select("doc_id.*")

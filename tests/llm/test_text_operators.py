@@ -81,6 +81,22 @@ def test_one_row_of_each_group_stays_when_ids_repeat(spark, texts):
     assert texts[11] in kept and kept & {texts[10], other}
 
 
+def test_stages_judge_each_row_when_ids_repeat(spark, texts):
+    """A good text stays where a bad one has the same id."""
+    item = " ".join(texts[11].split()[:12])
+    rows = [(1, texts[10]), (1, texts[11]), (1, texts[12]), (1, texts[12]), (None, texts[11]), (None, texts[10])]
+    benchmark = spark.createDataFrame([("q", item)], "item_id string, text string")
+    left = drop_contaminated(frame(spark, rows), benchmark)
+    assert left.columns == frame(spark, rows).columns
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(r for r in rows if r[1] != texts[11])
+
+    learned = {i: f"good {texts[10]}" if i % 2 else "buy now cheap $$$ !!! " * 9 for i in range(40)}
+    labels = spark.createDataFrame([(i, i % 2) for i in learned], "doc_id long, quality int")
+    mixed = frame(spark, [(1, learned[1]), (1, learned[2]), (None, learned[1]), (None, learned[2])])
+    kept = drop_low_quality(mixed, train(frame(spark, learned), labels)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, learned[1]), (None, learned[1])])
+
+
 def test_contamination_equals_a_search_word_by_word(spark, texts):
     r = random.Random(6)
     items = {i: " ".join(texts[10 + i].split()[5:5 + n]) for i, n in enumerate([12, 10, 25, 3, 1])} | {
