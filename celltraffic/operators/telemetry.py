@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.messages import decode_telemetry
 from ..functions.timecols import day_of, hour_start
+from .places import with_position
 
 SEPARATOR = "---"
 KNOWN_METRICS = ("status", "devices_count", "battery")
@@ -109,28 +110,28 @@ def traffic_on_faulty_antennas(parsed: DataFrame, traffic: DataFrame) -> DataFra
                     F.coalesce("records", F.lit(0)).alias("records"), "sum_bytes"))
 
 
-def antenna_daily_report(parsed: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Per antenna and day: traffic (rows, bytes, devices) beside the day's telemetry.
+def antenna_daily_report(parsed: DataFrame, traffic: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per antenna, day and place: traffic (rows, bytes, devices) beside the telemetry reported from there.
 
-    Telemetry gives the last reported battery, devices_count and status of the
-    day and the number of error reports. Antenna positions are not part of
-    the feed; the report is keyed by antenna id and day.
+    An antenna that moved during a day has a row for each place, told apart by ``placed_at``. Coordinates are null
+    while it is taken down; before its first survey ``placed_at`` is null too. Telemetry gives the last reported
+    battery, devices_count and status of the day and the number of error reports.
     """
-    load = (traffic.where(F.col("timestamp").isNotNull() & F.col("antenna_id").isNotNull())
-            .groupBy("antenna_id", day_of("timestamp").alias("day"))
-            .agg(F.count(F.lit(1)).alias("records"), F.sum("bytes").alias("sum_bytes"),
-                 F.count_distinct("id").alias("devices")))
-    readings = complete_readings(parsed)
-    last = F.max(F.struct("timestamp", "source_file", "line_no", "value"))
+    keys = ["antenna_id", "day", "placed_at", "latitude", "longitude"]
+    placed = with_position(traffic.where(F.col("timestamp").isNotNull() & F.col("antenna_id").isNotNull()), positions)
+    load = (placed.groupBy("antenna_id", day_of("timestamp").alias("day"), *keys[2:])
+            .agg(F.count(F.lit(1)).alias("records"), F.sum("bytes").alias("sum_bytes"), F.count_distinct("id").alias("devices")))
 
     def last_of(metric):
         return F.max(F.when(F.col("metric") == metric, F.struct("timestamp", "source_file", "line_no", "value")))
 
-    tel = (readings.groupBy(F.col("id").alias("antenna_id"), day_of("timestamp").alias("day"))
-           .agg(last_of("battery")["value"].alias("last_battery"),
-                last_of("devices_count")["value"].alias("last_devices_count"),
-                last_of("status")["value"].alias("last_status"),
-                F.count(F.when((F.col("metric") == "status") & (F.col("value") == ERROR_STATUS), 1))
-                .alias("error_reports"),
-                last["timestamp"].alias("last_report")))
-    return load.join(tel, ["antenna_id", "day"], "full")
+    readings = with_position(complete_readings(parsed).withColumnRenamed("id", "antenna_id"), positions)
+    told = (readings.groupBy("antenna_id", day_of("timestamp").alias("day"), *keys[2:])
+            .agg(last_of("battery")["value"].alias("last_battery"),
+                 last_of("devices_count")["value"].alias("last_devices_count"),
+                 last_of("status")["value"].alias("last_status"),
+                 F.count(F.when((F.col("metric") == "status") & (F.col("value") == ERROR_STATUS), 1)).alias("error_reports"),
+                 F.max("timestamp").alias("last_report")))
+    # Both sides have one row for each key, so the union has at most two.
+    both = load.unionByName(told, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*[F.max(c).alias(c) for c in both.columns if c not in keys])

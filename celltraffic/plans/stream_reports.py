@@ -9,6 +9,7 @@ checkpoints go to a fresh folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.messages import parse_traffic
@@ -24,9 +25,10 @@ from ..streaming import telemetry as telemetry_stream
 from ..streaming import windows
 from ..streaming.enrichment import start_enrichment
 from ..streaming.quarantine import split_stream, start_quarantine
+from ..streaming.silence import silence_alerts
 from ..streaming.runner import await_all, read_sink, start_foreach_batch, start_to_files
 from . import serving
-from .speed_layer import METRICS_TABLE, PER_METRIC_TABLES, start_speed_layer
+from .speed_layer import METRICS_TABLE, start_speed_layer
 
 
 def topic_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -43,6 +45,10 @@ def run_to_files(spark: SparkSession, df: DataFrame, name: str, output_mode: str
     return read_sink(spark, f"{work}/out", df.schema)
 
 
+def _telemetry_stream(spark: SparkSession, root: str) -> DataFrame:
+    return spark.readStream.schema(TELEMETRY_LINE).option("pathGlobFilter", f"{TELEMETRY_LINES}.parquet").parquet(root)
+
+
 def _decoded_and_users(spark: SparkSession, root: str):
     use_utc(spark)
     return parse_traffic(topic_stream(spark, root)), TableFolder(spark, root).users()
@@ -83,6 +89,25 @@ def stream_metrics_table(spark: SparkSession, root: str) -> DataFrame:
     return run_to_files(spark, windows.metric_stream(enrich(traffic, users)), "stream_metrics_table")
 
 
+def totals_without_retries(records: DataFrame, users: DataFrame) -> DataFrame:
+    """Five-minute totals in which records with equal values, whatever their offset, are one message."""
+    digest = F.unhex(F.sha2("value", 256))
+    traffic = parse_traffic(records.withColumn("message", digest), keep=["message"])
+    return windows.metric_stream_once(enrich(traffic, users, keep=("message",)))
+
+
+def stream_totals_without_retries(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    totals = totals_without_retries(topic_stream(spark, root), TableFolder(spark, root).users())
+    return run_to_files(spark, totals, "stream_totals_without_retries")
+
+
+def antenna_silence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Reports of working antennas that carried no traffic in the ten minutes after."""
+    traffic, _ = _decoded_and_users(spark, root)
+    return run_to_files(spark, silence_alerts(_telemetry_stream(spark, root), traffic), "antenna_silence_alerts")
+
+
 def stream_emails_over_quota(spark: SparkSession, root: str) -> DataFrame:
     traffic, users = _decoded_and_users(spark, root)
     return run_to_files(spark, windows.hourly_breaches(enrich(traffic, users)),
@@ -130,11 +155,9 @@ def stream_reject_messages(spark: SparkSession, root: str) -> DataFrame:
 def stream_antenna_status(spark: SparkSession, root: str) -> DataFrame:
     """Latest telemetry state per antenna and metric, maintained by a streaming aggregate."""
     use_utc(spark)
-    lines = (spark.readStream.schema(TELEMETRY_LINE).option("pathGlobFilter", f"{TELEMETRY_LINES}.parquet")
-             .parquet(root))
     work = new_work_dir(spark, "stream_antenna_status")
     store = ParquetTableStore(spark, f"{work}/tables")
-    state = telemetry_stream.antenna_state(lines)
+    state = telemetry_stream.antenna_state(_telemetry_stream(spark, root))
     await_all([start_foreach_batch(state, telemetry_stream.state_publisher(store, "antenna_state"),
                                    f"{work}/checkpoint", output_mode="complete")])
     return store.read("antenna_state")
@@ -162,12 +185,6 @@ def speed_layer_job(spark: SparkSession, root: str) -> DataFrame:
     return store.read(METRICS_TABLE)
 
 
-def stream_jdbc_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Five-minute antenna totals as published by the speed layer's idempotent table writer."""
-    store, _ = _run_speed_layer(spark, root, "stream_jdbc_sink")
-    return store.read(PER_METRIC_TABLES["antenna_total_bytes"])
-
-
 def speed_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     return serving.speed_hourly(stream_metrics_table(spark, root))
 

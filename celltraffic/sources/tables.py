@@ -17,6 +17,7 @@ USAGE_ARCHIVE = "usage_archive"
 USER_METADATA = "user_metadata"
 USER_UPDATES = "user_updates"
 TELEMETRY_LINES = "telemetry_lines"
+ANTENNA_POSITIONS = "antenna_positions"
 
 
 def table_path(root: str, name: str) -> str:
@@ -60,3 +61,6 @@ class TableFolder:
 
     def telemetry_lines(self) -> DataFrame:
         return self.read(TELEMETRY_LINES)
+
+    def antenna_positions(self) -> DataFrame:
+        return self.read(ANTENNA_POSITIONS)

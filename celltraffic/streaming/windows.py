@@ -9,7 +9,7 @@ lives in the state store and is checkpointed with the query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.activity import distinct_estimate
@@ -41,15 +41,29 @@ def metric_stream(enriched: DataFrame, types: tuple[str, ...] = SPEED_TYPES, win
     Each row is unpivoted into one (type, key) pair per metric before a single
     windowed aggregation, instead of one streaming query per metric.
     """
+    return _metric_totals(with_watermark(enriched, delay), F.window("timestamp", window), types)
+
+
+def _metric_totals(rows: DataFrame, window: Column, types: tuple[str, ...]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(t).alias("type"), F.col(METRIC_KEYS[t]).cast("string").alias("metric_id"))
                       for t in types])
-    return (with_watermark(enriched, delay)
-            .select("timestamp", "bytes", F.inline(pairs))
-            .groupBy("type", "metric_id", F.window("timestamp", window))
+    return (rows.select(window.alias("window"), "bytes", F.inline(pairs))
+            .groupBy("type", "metric_id", "window")
             .agg(F.sum("bytes").alias("value"))
             .select(F.col("window.start").alias("timestamp"), F.col("metric_id").alias("id"), "value", "type"))
 
 
+def metric_stream_once(enriched: DataFrame, message: str = "message", types: tuple[str, ...] = SPEED_TYPES,
+                       window: str = WINDOW, delay: str = WATERMARK) -> DataFrame:
+    """As :func:`metric_stream`, but rows with equal ``message`` are one message delivered again, and count once.
+
+    A message is remembered together with its window, so it is forgotten when the window closes; until then a copy
+    is recognised in any micro-batch, also after a restart.
+    """
+    timed = with_watermark(enriched, delay).withColumn("window", F.window("timestamp", window))
+    return _metric_totals(timed.dropDuplicates([message, "window"]), F.col("window"), types)
+
+
 def hourly_breaches(enriched: DataFrame, delay: str = WATERMARK) -> DataFrame:
     """Device-hours over quota, reported by e-mail once the hour closes."""
     return (with_watermark(enriched, delay)

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TABLES = ["device_messages", "usage_archive", "user_metadata", "user_updates", "telemetry_lines"]
+TABLES = ["device_messages", "usage_archive", "user_metadata", "user_updates", "telemetry_lines", "antenna_positions"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
