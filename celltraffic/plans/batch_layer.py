@@ -3,7 +3,7 @@
 For a set of hours (one hour per scheduled run, or every hour for a backfill):
 
 1. read only those hours' archive partitions,
-2. enrich once, as per-(device, hour, antenna, app) cells kept in memory/disk,
+2. enrich and total once, for all keys together,
 3. publish hourly totals per antenna, device, app and e-mail, the long
    ``bytes_hourly`` table, and quota breaches by device and by e-mail,
 4. copy the raw rows of those hours to the history.
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from ..functions.timecols import HOUR_SECONDS
 from ..operators.enrich import enriched_cells
 from ..operators.quota import emails_over_quota_from
-from ..operators.totals import HOURLY_TYPES, long_metrics_from_cells, totals_from_cells
+from ..operators.totals import HOURLY_TYPES, METRIC_KEYS, TIME_COLUMN, USER_TOTAL, unpivot_metrics
 from ..schemas import PARTITION_COLUMNS, TRAFFIC_COLUMNS
 from ..sinks.lake import write_history
 from ..sinks.tables import JdbcTableStore, ParquetTableStore
@@ -62,17 +63,24 @@ def event_rows(archive: DataFrame, hours: list[datetime] | None) -> DataFrame:
 
 
 def batch_outputs(archive_rows: DataFrame, users: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Result tables for the given archive rows, and the enriched cells they share."""
+    """Result tables for the given archive rows, and the totals they are all taken from.
+
+    Traffic is aggregated once, for all keys together; the totals of devices keep their user's e-mail and quota.
+    """
     cells = enriched_cells(archive_rows.select(*TRAFFIC_COLUMNS), users, HOUR_SECONDS, ("antenna_id", "app"))
-    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
-    outputs = {table: totals_from_cells(cells, key) for key, table in TOTAL_TABLES.items()}
-    outputs[LONG_TABLE] = long_metrics_from_cells(cells, HOURLY_TYPES)
-    usage = (cells.groupBy("id", F.col("bucket").alias("date"), "email", "quota")
-             .agg(F.sum("sum_bytes").alias("sum_bytes")))
-    breaches = usage.where(F.col("sum_bytes") > F.col("quota"))
-    outputs[OVER_QUOTA_BY_ID] = breaches.select("id", "sum_bytes", "quota", "date")
+    all_totals = (unpivot_metrics(cells, (*HOURLY_TYPES, USER_TOTAL)).groupBy("type", "metric_id", "bucket")
+                  .agg(F.sum("sum_bytes").alias("sum_bytes"), F.any_value("email").alias("email"), F.any_value("quota").alias("quota"))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+    outputs = {TOTAL_TABLES[key]: all_totals.where(F.col("type") == kind).select(
+                   F.col("metric_id").alias(key), "sum_bytes", F.col("bucket").alias(TIME_COLUMN[key]))
+               for kind, key in METRIC_KEYS.items()}
+    outputs[LONG_TABLE] = all_totals.where(F.col("type").isin(*HOURLY_TYPES)).select(
+        F.col("bucket").alias("timestamp"), F.col("metric_id").alias("id"), F.col("sum_bytes").alias("value"), "type")
+    breaches = all_totals.where((F.col("type") == USER_TOTAL) & (F.col("sum_bytes") > F.col("quota"))).select(
+        F.col("metric_id").alias("id"), "sum_bytes", "quota", F.col("bucket").alias("date"), "email")
+    outputs[OVER_QUOTA_BY_ID] = breaches.drop("email")
     outputs[OVER_QUOTA_BY_EMAIL] = emails_over_quota_from(breaches)
-    return outputs, cells
+    return outputs, all_totals
 
 
 TIME_OF = {LONG_TABLE: "timestamp", TOTAL_TABLES["antenna_id"]: "data", TOTAL_TABLES["id"]: "date",
@@ -108,13 +116,17 @@ def run_batch_layer(spark: SparkSession, archive_root: str, users: DataFrame, st
 
 
 def publish_outputs(archive_rows: DataFrame, users: DataFrame, publish: Callable[[DataFrame, str], None]) -> None:
-    """Compute the result tables of some archive rows and hand each to ``publish``."""
-    outputs, cells = batch_outputs(archive_rows, users)
+    """Compute the result tables of some archive rows and hand each to ``publish``, all at the same time.
+
+    The tables are small and independent, so one alone would leave most of a cluster idle while it is committed.
+    """
+    outputs, shared = batch_outputs(archive_rows, users)
     try:
-        for table, df in outputs.items():
-            publish(df, table)
+        shared.count()
+        with ThreadPoolExecutor(len(outputs)) as writers:
+            list(writers.map(publish, outputs.values(), outputs))
     finally:
-        cells.unpersist()
+        shared.unpersist()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -75,9 +75,15 @@ def table_columns(store, names: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(one, names))
 
 
+def _quarantine(store, rejected: DataFrame, table: str) -> None:
+    """Add refused rows to a table of rejects, which keeps those of earlier runs; repeating a run adds nothing."""
+    store.create(table, rejected.schema)
+    store.append(rejected.exceptAll(store.read(table).select(*rejected.columns)), table)
+
+
 def merge_changes_into(store, changes: DataFrame) -> None:
-    """Apply operators' changes to the store's user table; refused changes replace its table of rejects."""
-    store.overwrite(split_user_changes(changes)[1], CHANGE_REJECTS_TABLE)
+    """Apply operators' changes to the store's user table; refused changes go to its table of rejects."""
+    _quarantine(store, split_user_changes(changes)[1], CHANGE_REJECTS_TABLE)
     store.overwrite(merge_user_updates(store.read(USERS_TABLE), changes), USERS_TABLE)
 
 
@@ -89,11 +95,11 @@ def load_users_into(store, incoming: DataFrame) -> tuple[int, int]:
     store.create(USERS_TABLE, schemas.USERS)
     to_add, rejected = split_user_load(store.read(USERS_TABLE), incoming)
     to_add = to_add.cache()
-    rejected = rejected.cache()
+    rejected = rejected.withColumn("reason", F.col("reason").cast("string")).cache()
     try:
         added, refused = to_add.count(), rejected.count()
         store.append(to_add, USERS_TABLE)
-        store.append(rejected.withColumn("reason", F.col("reason").cast("string")), USER_REJECTS_TABLE)
+        _quarantine(store, rejected, USER_REJECTS_TABLE)
     finally:
         to_add.unpersist()
         rejected.unpersist()

@@ -85,8 +85,17 @@ def stream_bytes_by_app(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_metrics_table(spark: SparkSession, root: str) -> DataFrame:
+    """The long table of five-minute totals, kept in the table store."""
     traffic, users = _decoded_and_users(spark, root)
-    return run_to_files(spark, windows.metric_stream(enrich(traffic, users)), "stream_metrics_table")
+    work = new_work_dir(spark, "stream_metrics_table")
+    store = ParquetTableStore(spark, f"{work}/tables")
+    store.create(METRICS_TABLE, METRIC)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            store.replace_batch(batch, METRICS_TABLE, batch_id, "timestamp")
+    await_all([start_foreach_batch(windows.metric_stream(enrich(traffic, users)), publish, f"{work}/checkpoint")])
+    return store.read(METRICS_TABLE)
 
 
 def totals_without_retries(records: DataFrame, users: DataFrame) -> DataFrame:

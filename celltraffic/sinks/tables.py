@@ -22,7 +22,7 @@ import time
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,14 +100,14 @@ class ParquetTableStore:
         self.create(name, df.drop(SLICE).schema, partition_by)
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         out = df.hint("rebalance", SLICE, *partition_by) if balance or partition_by else df
+        written = Observation()
+        if balance:
+            out = out.observe(written, F.collect_set(SLICE).alias("slices"))
         (out.withColumn(VERSION, F.lit(version)).write.mode("append")
          .partitionBy(SLICE, VERSION, *partition_by).parquet(self.path(name)))
-        replaced = self._slices(slices)
+        replaced = self._slices([*slices, *written.get["slices"]] if balance else slices)
         if also is not None:
             replaced = replaced.union(also.select(SLICE).distinct())
-        if balance:
-            written = self.spark.read.parquet(self.path(name)).where(F.col(VERSION) == version)
-            replaced = replaced.union(written.select(SLICE).distinct())
         if whole_table:
             replaced = replaced.union(self._commits(name).select(SLICE).distinct())
         self._commit(name, replaced.withColumn(VERSION, F.lit(version)))
@@ -157,7 +157,7 @@ class JdbcTableStore:
         self.spark = spark
         self.target = target
 
-    def create(self, name: str, schema: StructType) -> None:
+    def create(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> None:
         """CREATE the table from a Spark schema where absent (``mode=ignore``); rows are kept."""
         self.spark.createDataFrame([], schema).write.jdbc(self.target.url, name, mode="ignore",
                                                           properties=self.target.properties())
@@ -168,14 +168,22 @@ class JdbcTableStore:
     def append(self, df: DataFrame, name: str) -> None:
         df.write.jdbc(self.target.url, name, mode="append", properties=self.target.properties())
 
-    def _swap_in(self, df: DataFrame, name: str, time_col: str, hours: list[datetime] | None = None) -> None:
+    def _stage(self, df: DataFrame, name: str) -> str:
+        """Write ``df`` to a new table beside ``name``; the table itself is not touched."""
         stage = f"{name}_stage_{uuid.uuid4().hex[:10]}"
         df.write.jdbc(self.target.url, stage, mode="overwrite", properties=self.target.properties())
+        return stage
+
+    def _exchange(self, df: DataFrame, name: str, stage: str, deletes: list[str], others: tuple[str, ...] = ()) -> None:
+        """Delete the old rows and insert the staged ones in one transaction, then drop the staging tables."""
         cols = ", ".join(quote(c) for c in df.columns)
-        statements = [replace_statement(name, stage, time_col),
-                      *[clear_statement(name, time_col, h) for h in hours or []],
-                      f"INSERT INTO {name} ({cols}) SELECT {cols} FROM {stage}"]
-        self._transaction(statements, cleanup=[f"DROP TABLE {stage}"])
+        self._transaction([*deletes, f"INSERT INTO {name} ({cols}) SELECT {cols} FROM {stage}"],
+                          cleanup=[f"DROP TABLE {t}" for t in (stage, *others)])
+
+    def _swap_in(self, df: DataFrame, name: str, time_col: str, hours: list[datetime] | None = None) -> None:
+        stage = self._stage(df, name)
+        self._exchange(df, name, stage, [replace_statement(name, stage, time_col),
+                                         *[clear_statement(name, time_col, h) for h in hours or []]])
 
     def replace_hours(self, df: DataFrame, name: str, time_col: str, hours: list[datetime] | None = None) -> None:
         self._swap_in(df, name, time_col, hours)
@@ -197,9 +205,22 @@ class JdbcTableStore:
             raise ValueError("a JDBC batch replace needs the window time column")
         self._swap_in(df, name, time_col)
 
-    def overwrite(self, df: DataFrame, name: str) -> None:
-        df.write.jdbc(self.target.url, name, mode="overwrite",
-                      properties={**self.target.properties(), "truncate": "true"})
+    def overwrite(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
+        """Replace all rows. ``df`` may be computed from the table itself: it is staged whole before any row goes.
+
+        A database needs no folders, so ``partition_by`` changes nothing here.
+        """
+        self.create(name, df.schema)
+        stage = self._stage(df, name)
+        self._exchange(df, name, stage, [f"DELETE FROM {name}"])
+
+    def replace_files(self, df: DataFrame, name: str, file_col: str, files: DataFrame,
+                      partition_by: tuple[str, ...] = ()) -> None:
+        """Replace what input files left in the table: all of ``files``, also those without rows in ``df``."""
+        self.create(name, df.schema)
+        stage, listed = self._stage(df, name), self._stage(files.select(file_col).distinct(), f"{name}_files")
+        col = quote(file_col)
+        self._exchange(df, name, stage, [f"DELETE FROM {name} WHERE {col} IN (SELECT {col} FROM {t})" for t in (stage, listed)], (listed,))
 
     def _transaction(self, statements: list[str], cleanup: list[str]) -> None:
         jvm = self.spark.sparkContext._jvm

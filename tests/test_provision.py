@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from celltraffic.operators.telemetry import parse_telemetry
-from celltraffic.plans.provision import TABLE_SCHEMAS, USER_REJECTS_TABLE, USERS_TABLE, load_users_into, provision
+from celltraffic.plans.provision import (CHANGE_REJECTS_TABLE, TABLE_SCHEMAS, USER_REJECTS_TABLE, USERS_TABLE, load_users_into,
+                                         merge_changes_into, provision)
 from celltraffic.sinks.tables import ParquetTableStore
 from celltraffic.sources.telemetry import read_telemetry_files
 
@@ -27,7 +30,17 @@ def test_loading_users_twice_adds_nothing(spark, data_dir, scratch_dir):
     assert store.read(USERS_TABLE).count() == base.count() + added
     again, _ = load_users_into(store, incoming)
     assert again == 0 and store.read(USERS_TABLE).count() == base.count() + added
-    assert store.read(USER_REJECTS_TABLE).count() == 2 * refused
+    assert store.read(USER_REJECTS_TABLE).count() == refused > 0
+
+
+def test_refused_changes_of_every_run_are_kept_once(spark, scratch_dir):
+    store = ParquetTableStore(spark, f"{scratch_dir}/store")
+    store.overwrite(spark.createDataFrame([("a", "A", "a@x", 1)], TABLE_SCHEMAS[USERS_TABLE]), USERS_TABLE)
+    changes = [spark.createDataFrame([row], "id string, name string, email string, quota long, changed_at timestamp")
+               for row in [(None, "first", "b@x", 1, datetime(2025, 6, 3)), (None, "second", "c@x", 2, datetime(2025, 6, 3))]]
+    for change in (changes[0], changes[1], changes[1]):
+        merge_changes_into(store, change)
+    assert sorted(r.name for r in store.read(CHANGE_REJECTS_TABLE).collect()) == ["first", "second"]
 
 
 def test_feed_files_read_as_numbered_lines(spark, scratch_dir):
