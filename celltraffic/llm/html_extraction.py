@@ -33,8 +33,10 @@ _ENDS_P = frozenset("address article aside blockquote div dl fieldset figure foo
                     "pre section table ul".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)|([^<]+|<)", re.S | re.I)
-_ATTRIBUTE = re.compile(r"\b(class|id|role|itemprop|data-main)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s\"'>][^\s>]*+)?+|[^>=]++)*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)|([^<]+|<)", re.S | re.I)
+_ATTRIBUTE = re.compile(r"\b(class|id|role|itemprop|data-main)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*))", re.I)
+# Names that say what an element has or lacks, such as "no-sidebar", "ad-free" or "comments-off", not what it is.
+_SAYS_OTHER = re.compile(r"(?:no|non|not|without|hide|has|with)[-_].*|.*[-_](?:free|off|on|less|none|hidden|disabled|enabled|open|closed)", re.I)
 
 
 class Node:
@@ -79,7 +81,8 @@ def parse(page: str, labelled: bool = True) -> tuple[list[Node], list[tuple[int,
         if not tag:
             continue
         tag = tag.lower()
-        if tag in INLINE:
+        # Browsers run custom elements on within the text too.
+        if tag in INLINE or "-" in tag:
             links = links if tag != "a" else int(not closing)
             if tag == "br":
                 parts.append(" ")
@@ -103,7 +106,7 @@ def parse(page: str, labelled: bool = True) -> tuple[list[Node], list[tuple[int,
         found = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)}
         label = found.pop("data-main", None)
         label = int(label) if labelled and label is not None else nodes[stack[-1]].label
-        words = sorted({w for v in found.values() for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())})
+        words = _words(" ".join(found.values()))
         nodes.append(Node(tag, stack[-1], words, label))
         if tag not in VOID:
             stack.append(len(nodes) - 1)
@@ -113,6 +116,16 @@ def parse(page: str, labelled: bool = True) -> tuple[list[Node], list[tuple[int,
     return nodes, blocks
 
 
+def _words(names: str) -> list[str]:
+    """The names in an element's attributes, and the words that they are made of."""
+    found = set()
+    for name in names.split():
+        if not _SAYS_OTHER.fullmatch(name):
+            parts = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+            found |= {*parts, "-".join(parts)} if parts else set()
+    return sorted(found)
+
+
 class PageModel:
     """Log potentials of nodes and of parent-child pairs, counted on labelled pages."""
 

@@ -76,7 +76,7 @@ class Templates:
         for row, (bigrams, counts) in zip(self.counts, bags, strict=True):
             row[np.searchsorted(self.known, bigrams)] = counts
         # 2 * min(n, m) / (n + m) bounds the coefficient, and so the length of a passage.
-        self.longest = [int(size * (2 - min_dice) / min_dice) for size in self.sizes]
+        self.longest = [int(size * (2 - min_dice) / min_dice + 1e-9) for size in self.sizes]
 
     def passages(self, k: int, places: np.ndarray, codes: np.ndarray) -> list[Passage]:
         """The passages most like template ``k``, none over another, among known bigrams and their places."""

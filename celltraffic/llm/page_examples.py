@@ -18,6 +18,9 @@ ARTICLES = [
     ("div", 'class="entry-content"'), ("section", 'class="story"'), ("div", 'class="post-content"'), ("div", None),
     ("td", None), ("div", 'itemprop="articleBody"'), ("div", 'role="main"'), ("div", 'class="main text"'),
 ]
+# Names that sites add to any element, also around their main text, though they sound like something else.
+MISLEADING = ["related-stories", "ad-slot", "sidebar-left", "share", "comments", "promo", "header-large", "footer-space", "widget", "popup-target",
+              "social", "banner", "notice", "menu-open", "newsletter", "sponsored"]
 # Page furniture: element, attributes, and what it holds.
 FURNITURE = [
     ("nav", None, "links"), ("nav", 'class="menu"', "links"), ("header", None, "links"), ("div", 'class="header"', "short"),
@@ -28,6 +31,7 @@ FURNITURE = [
     ("div", 'role="alert"', "short"), ("form", None, "short"), ("form", 'class="newsletter subscribe"', "text"), ("div", 'class="login search"', "short"),
     ("div", 'class="share social"', "links"), ("div", 'class="breadcrumb"', "links"), ("section", 'id="comments"', "comments"),
     ("div", 'class="comments"', "comments"), ("div", 'class="comment-list"', "comments"), ("div", 'id="disqus_thread" class="replies"', "comments"),
+    ("div", 'class="responses"', "comments"), ("section", 'class="discussion"', "comments"), ("div", 'class="reader-feedback reactions"', "comments"),
     ("div", 'class="popup modal"', "text"), ("div", 'class="copyright legal"', "short"), ("div", 'class="tags widget"', "links"),
 ]
 
@@ -59,13 +63,17 @@ def _article(r: random.Random, kind: tuple[str, str | None]) -> str:
         parts.append(r.choices([
             f"<p>{_sentence(r, r.randint(1, 90))}</p>",
             f'<p>{_sentence(r, 20)} <a href="/x">{_sentence(r, 3)}</a> {_sentence(r, 9)}</p>',
+            f'<p><a href="/x">{_sentence(r, r.randint(4, 30))}</a></p>',
             f"<h2>{_sentence(r, 4)}</h2>",
             "<ul>" + "".join(f"<li>{_sentence(r, r.randint(2, 15))}</li>" for _ in range(3)) + "</ul>",
             f"<blockquote>{_sentence(r, 25)}</blockquote>",
             f"<table><tr><td>{_sentence(r, 2)}</td><td>{_sentence(r, 3)}</td></tr></table>",
             _furniture(r, r.choice([f for f in FURNITURE if f[2] in ("short", "text", "links")])),
-        ], [60, 8, 8, 6, 4, 3, 8])[0])
-    return _element(*kind, 1, "".join(parts))
+        ], [60, 8, 4, 8, 6, 4, 3, 8])[0])
+    tag, attributes = kind
+    if r.random() < 0.3:
+        attributes = f'{attributes or ""} class="{" ".join(r.sample(MISLEADING, r.randint(1, 2)))}"'
+    return _element(tag, attributes, 1, "".join(parts))
 
 
 def _bare_page(r: random.Random) -> str:
