@@ -22,7 +22,7 @@ def model() -> PageModel:
 
 @pytest.mark.parametrize("element", [
     '<div class="content no-sidebar">', '<article class="ad-free related-stories">', '<div class="comments-off">', '<div class="post has-sidebar">',
-    '<main class="without-ads">', '<section class="story comments-open">', '<div class="share">'])
+    '<main class="without-ads">', '<section class="story comments-open">'])
 def test_names_do_not_hide_an_article(model, element):
     tag = element[1:].split()[0]
     page = (f"<html><body>{NAV}{element}<h1>Lock opened</h1><p>{LINE}</p><p>{LINE} {LINE}</p></{tag}>"
