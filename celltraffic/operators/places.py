@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import new_work_dir
+from ..session import stored
 
 EARTH_RADIUS_KM = 6371.0
 # Side of the cells that are searched first, and how much larger they get for antennas still without enough neighbours.
@@ -54,14 +54,12 @@ def nearest_antennas(standing: DataFrame, neighbours: int = 5) -> DataFrame:
     is done. The rest, in thinly covered country, is searched again with larger cells. Of antennas at one place only
     the first few by id can matter to others, so a mast with thousands of them adds no more work than any other.
     """
-    spark = standing.sparkSession
     # An antenna is its own neighbour until the end.
     wanted = neighbours + 1
     place = ["latitude", "longitude"]
     first = Window.partitionBy(*place).orderBy("id")
     near = standing.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= wanted).drop("nth")
     left, done, side = standing.select(*place).distinct(), [], FIRST_CELL_KM
-    work = new_work_dir(spark, "nearest_antennas")
     while True:
         cell = F.array(*_cell(side))
         around = F.explode(F.expr("flatten(flatten(transform(sequence(-1, 1), x -> transform(sequence(-1, 1), y -> "
@@ -70,11 +68,8 @@ def nearest_antennas(standing: DataFrame, neighbours: int = 5) -> DataFrame:
         found = near.select("id", F.col("latitude").alias("to_lat"), F.col("longitude").alias("to_lon"), cell.alias("cell"))
         distance = distance_km(F.col("latitude"), F.col("longitude"), F.col("to_lat"), F.col("to_lon"))
         by_distance = Window.partitionBy(*place).orderBy("distance_km", "id")
-        ranked = (seekers.join(found, "cell").select(*place, "id", distance.alias("distance_km"))
-                  .withColumn("nth", F.row_number().over(by_distance)).where(F.col("nth") <= wanted))
-        path = f"{work}/{len(done)}"
-        ranked.write.parquet(path)
-        ranked = spark.read.schema(ranked.schema).parquet(path)
+        ranked = stored(seekers.join(found, "cell").select(*place, "id", distance.alias("distance_km"))
+                        .withColumn("nth", F.row_number().over(by_distance)).where(F.col("nth") <= wanted), "nearest_antennas")
         if side > 2 * EARTH_RADIUS_KM:
             done.append(ranked)
             break

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions import messages
 from ..functions.timecols import with_time_partitions
 from ..operators import enrich as enrich_ops
+from ..operators import households as household_ops
 from ..operators import quality, quota, totals
 from ..operators import users as user_ops
 from ..session import new_work_dir
@@ -92,6 +93,13 @@ def daily_bytes_by_email(spark: SparkSession, root: str) -> DataFrame:
     return totals.daily_bytes_by_email(t.traffic(), t.users())
 
 
+def household_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly bytes per household, where devices belong together through shared e-mails."""
+    t = TableFolder(spark, root)
+    members = household_ops.households(household_ops.device_emails(t.users(), t.user_updates()))
+    return household_ops.household_usage(t.traffic(), members)
+
+
 def users_over_quota(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     return quota.users_over_quota(t.traffic(), t.users())
