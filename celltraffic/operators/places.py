@@ -54,6 +54,7 @@ def nearest_antennas(standing: DataFrame, neighbours: int = 5) -> DataFrame:
     is done. The rest, in thinly covered country, is searched again with larger cells. Of antennas at one place only
     the first few by id can matter to others, so a mast with thousands of them adds no more work than any other.
     """
+    standing = stored(standing, "standing")
     # An antenna is its own neighbour until the end.
     wanted = neighbours + 1
     place = ["latitude", "longitude"]
@@ -77,7 +78,7 @@ def nearest_antennas(standing: DataFrame, neighbours: int = 5) -> DataFrame:
         chord = 2 * EARTH_RADIUS_KM * F.sin(F.col("distance_km") / (2 * EARTH_RADIUS_KM))
         settled = ranked.where((F.col("nth") == wanted) & (chord < side)).select(*place)
         done.append(ranked.join(settled, place, "left_semi"))
-        left = left.join(settled, place, "left_anti")
+        left = stored(left.join(settled, place, "left_anti"), "thinly_covered")
         if left.isEmpty():
             break
         side *= CELL_GROWTH
