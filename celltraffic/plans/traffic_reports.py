@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from ..functions import messages
 from ..functions.timecols import with_time_partitions
+from ..operators import app_names
 from ..operators import enrich as enrich_ops
 from ..operators import households as household_ops
 from ..operators import quality, quota, totals
@@ -100,6 +101,12 @@ def household_usage(spark: SparkSession, root: str) -> DataFrame:
     return household_ops.household_usage(t.traffic(), members)
 
 
+def canonical_app_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly bytes per application, with the different spellings of its name added up."""
+    t = TableFolder(spark, root)
+    return app_names.canonical_app_totals(t.traffic(), t.users())
+
+
 def users_over_quota(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     return quota.users_over_quota(t.traffic(), t.users())
