@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
@@ -46,3 +46,29 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
             held.append(batch.slice(start))
     if held:
         yield pa.Table.from_batches(held)
+
+
+class Scratch:
+    """Intermediate tables that are deleted when the block ends, for data that must not stay on disk.
+
+    What is returned from the block has to be stored by other means before it ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self._made = spark, []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def saved(self, df: DataFrame, name: str) -> DataFrame:
+        """As the function ``saved``."""
+        path = new_work_dir(self.spark, name)
+        self._made.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *_) -> None:
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for made in self._made:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(conf).delete(path, True)
