@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from celltraffic.operators.telemetry import latest_state, parse_telemetry
-from celltraffic.schemas import TELEMETRY_LINE, TRAFFIC
+from celltraffic.plans import feed_reports, stream_reports
+from celltraffic.schemas import TELEMETRY_LINE, TOPIC_RECORD, TRAFFIC
 from celltraffic.sinks.tables import ParquetTableStore
 from celltraffic.streaming import telemetry as telemetry_stream
 from celltraffic.streaming import windows
@@ -79,3 +83,18 @@ def test_enrichment_rereads_users_every_batch(spark, scratch_dir):
     await_all([start_enrichment(stream, load_users, store, "enriched", f"{scratch_dir}/ck3")])
     got = [(r.bytes, r.email) for r in store.read("enriched").collect()]
     assert got == [(2, "b@x")] and len(calls) >= 2
+
+
+@pytest.mark.parametrize("parts", [1, 2])
+def test_tables_of_several_files_are_streamed_whole(spark, scratch_dir, parts):
+    # Two made-up telemetry lines and topic records; with one part the table is a single file.
+    lines = [("f", n, f'{{"id": "A{n}", "metric": "battery", "value": {n}, "timestamp": 1748800000}}') for n in range(2)]
+    topic = [(None, b'{"id": "u1", "bytes": 1, "timestamp": 1748800000}', "devices", 0, n, T0, 0) for n in range(2)]
+    for name, rows, schema in (("telemetry_lines", lines, TELEMETRY_LINE), ("device_messages", topic, TOPIC_RECORD)):
+        at = f"{scratch_dir}/{name}.parquet" if parts > 1 else f"{scratch_dir}/written/{name}"
+        spark.createDataFrame(rows, schema).repartition(parts).write.parquet(at)
+        if parts == 1:
+            shutil.copy(next(Path(at).glob("part-*")), f"{scratch_dir}/{name}.parquet")
+    assert {(r.id, r.value) for r in stream_reports.stream_antenna_status(spark, scratch_dir).collect()} == {("A0", 0), ("A1", 1)}
+    assert stream_reports.run_to_files(spark, stream_reports.topic_stream(spark, scratch_dir), "topic").count() == 2
+    assert feed_reports.read_device_topic(spark, scratch_dir).count() == 2
