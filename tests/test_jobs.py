@@ -6,11 +6,13 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from celltraffic.functions.messages import parse_traffic
 from celltraffic.operators import quota, telemetry, totals
 from celltraffic.operators.enrich import enrich
 from celltraffic.plans import archive_rebuild, batch_layer, late_hours, provision, speed_layer, stream_reports, telemetry_job
+from celltraffic.plans.late_data import late_data_report
 from celltraffic.schemas import TELEMETRY_LINE, TOPIC_COLUMNS, TOPIC_RECORD, TRAFFIC, USERS
 from celltraffic.sinks.lake import archive_rows
 from celltraffic.sinks.tables import ParquetTableStore
@@ -166,3 +168,11 @@ def test_batch_layer_writes_every_table(spark, data_dir, store, scratch_dir):
         assert same(store.read(table), rows), table
     assert same(spark.read.parquet(f"{scratch_dir}/history").select(*hour.columns), hour)
     assert not enrich(hour, t.users()).isEmpty()
+
+
+def test_late_data_takes_several_files_per_batch(spark, scratch_dir):
+    # Made-up messages in two batches of two files each.
+    for batch in range(2):
+        records(spark, [message(), message()], minutes=batch).repartition(2).write.parquet(f"{scratch_dir}/topic/part-{batch}")
+    found = late_data_report(spark, f"{scratch_dir}/topic/part-*", users(spark), files_per_batch=2).collect()
+    assert [(r.all_records, r.status) for r in found] == [(4, "open")]
