@@ -18,7 +18,7 @@ from celltraffic.sinks.lake import archive_rows
 from celltraffic.sinks.tables import ParquetTableStore
 from celltraffic.sources.tables import TableFolder
 from celltraffic.sources.topic import read_topic_files
-from celltraffic.streaming.alerts import quota_alerts
+from celltraffic.streaming.alerts import SHARES, quota_alerts
 from celltraffic.streaming.runner import await_all, start_to_files
 
 NOON = dt.datetime(2025, 6, 3, 12)
@@ -170,6 +170,16 @@ def test_batch_layer_writes_every_table(spark, data_dir, store, scratch_dir):
     assert not enrich(hour, t.users()).isEmpty()
 
 
+def test_quota_state_is_kept_by_shares_of_devices(spark, scratch_dir):
+    many = spark.range(1000).select(F.concat(F.lit("d"), "id").alias("id"), F.lit("N").alias("name"), F.lit("n@example.com").alias("email"), F.lit(5).cast("long").alias("quota"))
+    records(spark, [message(id=f"d{n}", bytes=n % 10) for n in range(1000)]).coalesce(1).write.parquet(f"{scratch_dir}/topic/0")
+    alerts = quota_alerts(read_topic_files(spark, f"{scratch_dir}/topic/*", stream=True), many)
+    query = start_to_files(alerts, f"{scratch_dir}/alerts", f"{scratch_dir}/checkpoint")
+    await_all([query])
+    assert spark.read.schema(alerts.schema).parquet(f"{scratch_dir}/alerts").count() == 400
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= SHARES
+
+
 def test_late_data_takes_several_files_per_batch(spark, scratch_dir):
     # Made-up messages in two batches of two files each.
     for batch in range(2):
