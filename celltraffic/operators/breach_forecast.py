@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +57,12 @@ def breach_forecast(traffic: DataFrame, users: DataFrame, day: dt.date, training
     """
     known = traffic.where(F.col("timestamp") < F.lit(day).cast("timestamp"))
     rows = stored(device_days(known, users, [day - dt.timedelta(days=n) for n in range(training_days + 1)]), "breach-features")
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     wanted, training = rows.where(F.col("day") == F.lit(day)), rows.where(F.col("day") < F.lit(day))
     if training.where("breached > 0").isEmpty():
         return wanted.select("id", "day", F.lit(0.0).alias("probability"))
-    model = LogisticRegression(labelCol="breached", regParam=0.001, maxIter=50).fit(training)
-    return model.transform(wanted).select("id", "day", vector_to_array("probability")[1].alias("probability"))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)
+    model = LogisticRegression(labelCol="breached", regParam=0.001, maxIter=50).fit(vectors)
+    # The model's formula as plain columns: the result then needs no function that holds on to the fitted model.
+    weighted = [F.lit(float(w)) * F.col(name) for name, w in zip(FEATURES, model.coefficients)]
+    score = sum(weighted, F.lit(model.intercept))
+    return wanted.select("id", "day", (1 / (1 + F.exp(-score))).alias("probability"))

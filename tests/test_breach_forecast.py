@@ -31,7 +31,10 @@ def test_later_traffic_and_odd_users(spark):
                                    ("free", "F", "f@x.example", None), ("torn", "T", "t@x.example", 1), ("torn", "T", "t@x.example", 2), (None, "N", None, 1)], USERS)
     rows = [(datetime(2025, 6, d, 12), i, "A1", b, "X") for d in range(2, 8) for i, b in (("heavy", 500), ("light", 5), ("light", None), ("free", 9))]
     later = [(datetime(2025, 6, 8, 0), "light", "A1", 10 ** 9, "X"), (None, "light", "A1", 10 ** 9, "X")]
-    found = {r.id: r.probability for r in breach_forecast(spark.createDataFrame(rows, TRAFFIC), users, DAY).collect()}
+    forecast = breach_forecast(spark.createDataFrame(rows, TRAFFIC), users, DAY)
+    # The result can be sent to any executor: it holds no function of the fitted model.
+    assert "UDF" not in forecast._jdf.queryExecution().toString()
+    found = {r.id: r.probability for r in forecast.collect()}
     again = {r.id: r.probability for r in breach_forecast(spark.createDataFrame(rows + later, TRAFFIC), users, DAY).collect()}
     assert found == pytest.approx(again) and set(found) == {"heavy", "light", "idle"}
     assert found["heavy"] > 0.8 and found["light"] < 0.2 and 0 <= found["idle"] < 0.5
