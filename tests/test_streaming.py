@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from celltraffic.operators.telemetry import latest_state, parse_telemetry
 from celltraffic.plans import feed_reports, stream_reports
-from celltraffic.schemas import TELEMETRY_LINE, TOPIC_RECORD, TRAFFIC
+from celltraffic.plans.speed_layer import METRICS_TABLE, metrics_publisher
+from celltraffic.schemas import METRIC, TELEMETRY_LINE, TOPIC_RECORD, TRAFFIC
 from celltraffic.sinks.tables import ParquetTableStore
 from celltraffic.streaming import telemetry as telemetry_stream
 from celltraffic.streaming import windows
@@ -98,3 +99,23 @@ def test_tables_of_several_files_are_streamed_whole(spark, scratch_dir, parts):
     assert {(r.id, r.value) for r in stream_reports.stream_antenna_status(spark, scratch_dir).collect()} == {("A0", 0), ("A1", 1)}
     assert stream_reports.run_to_files(spark, stream_reports.topic_stream(spark, scratch_dir), "topic").count() == 2
     assert feed_reports.read_device_topic(spark, scratch_dir).count() == 2
+
+
+def test_closed_windows_are_published_in_few_files(spark, scratch_dir):
+    at = dt.datetime(2025, 6, 2, tzinfo=dt.UTC)
+    rows = [(at, f"a{i}", i, "antenna_total_bytes") for i in range(40)]
+    store = ParquetTableStore(spark, f"{scratch_dir}/few_files")
+    metrics_publisher(store)(spark.createDataFrame(rows, METRIC).repartition(20), 0)
+    assert store.read(METRICS_TABLE).count() == 40
+    assert len(list(Path(store.path(METRICS_TABLE)).glob("_slice=b*/*/*.parquet"))) == 1
+
+
+def test_a_query_keeps_its_own_number_of_state_partitions(spark, scratch_dir):
+    at = dt.datetime(2025, 6, 2, tzinfo=dt.UTC)
+    spark.createDataFrame([(at, "d1", "a1", 5, "maps")], TRAFFIC).write.parquet(f"{scratch_dir}/own_partitions/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    totals = windows.metric_stream(spark.readStream.schema(TRAFFIC).parquet(f"{scratch_dir}/own_partitions/in"))
+    query = start_foreach_batch(totals, lambda batch, _: batch.count(), f"{scratch_dir}/own_partitions/state", partitions=3)
+    await_all([query])
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
